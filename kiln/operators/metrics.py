@@ -47,23 +47,25 @@ def dedupe_scored(scores: DataFrame, key: str = "score_id", label: str = "label"
 
 
 def confusion_counts(scored: DataFrame, by: Sequence[str] = (), label: str = "label",
-                     prediction: str = "prediction") -> DataFrame:
-    """Rows per group, label and prediction."""
+                     prediction: str = "prediction", weight: str | None = None) -> DataFrame:
+    """Rows per group, label and prediction (or the sum of ``weight`` when the
+    input already holds counts)."""
+    n = F.count(F.lit(1)) if weight is None else F.sum(weight)
     return scored.groupBy(*by, F.col(label).alias("label"), F.col(prediction).alias("prediction")).agg(
-        F.count(F.lit(1)).alias("count")
+        n.cast("bigint").alias("count")
     )
 
 
 @_grouped
 def class_metrics(scored: DataFrame, *, by: Sequence[str] = (), label: str = "label",
-                  prediction: str = "prediction") -> DataFrame:
+                  prediction: str = "prediction", weight: str | None = None) -> DataFrame:
     """Per group and class: tp, predicted, support, precision, recall, f1.
 
     A group's classes are the union of its labels and predictions; a zero
     denominator gives 0.
     """
     by = list(by)
-    cm = confusion_counts(scored, by, label, prediction)
+    cm = confusion_counts(scored, by, label, prediction, weight)
     classes = (
         cm.select(*by, F.col("label").alias("class"))
         .union(cm.select(*by, F.col("prediction").alias("class")))
@@ -90,7 +92,7 @@ def class_metrics(scored: DataFrame, *, by: Sequence[str] = (), label: str = "la
 
 @_grouped
 def classification_report(scored: DataFrame, *, by: Sequence[str] = (), label: str = "label",
-                          prediction: str = "prediction") -> DataFrame:
+                          prediction: str = "prediction", weight: str | None = None) -> DataFrame:
     """Per group: a row per class, then 'accuracy', 'macro avg' and 'weighted avg'.
 
     Columns: ``by..., row, precision, recall, f1, support``. Accuracy is in
@@ -98,8 +100,8 @@ def classification_report(scored: DataFrame, *, by: Sequence[str] = (), label: s
     over the group's classes (macro) or weighted by support.
     """
     by = list(by)
-    cls = class_metrics(scored, by=by, label=label, prediction=prediction)
-    cm = confusion_counts(scored, by, label, prediction)
+    cls = class_metrics(scored, by=by, label=label, prediction=prediction, weight=weight)
+    cm = confusion_counts(scored, by, label, prediction, weight)
     totals = cm.groupBy(*by).agg(
         F.sum("count").cast("bigint").alias("n"),
         F.sum(F.when(F.col("label") == F.col("prediction"), F.col("count")).otherwise(0)).alias("correct"),

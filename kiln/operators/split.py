@@ -88,6 +88,34 @@ def hash_split(df: DataFrame, key_text: Column, tiebreak: list[Column], test_siz
     return rest.unionByName(edge).drop("_h")
 
 
+def grouped_hash_split(df: DataFrame, group_col: str, key_text: Column, tiebreak: list[Column],
+                       test_size: float, seed: int, flag: str = "is_test") -> DataFrame:
+    """:func:`hash_split` applied to every group on its own (each group its own n).
+
+    Groups of at most ``BOUNDARY_BUCKET_ROWS`` rows are ranked together in one
+    window partitioned by group; each larger group is cut with the bounded
+    prefix search of :func:`hash_split`, so no task ranks a large group.
+    """
+    sizes = {r[group_col]: r["count"] for r in df.groupBy(group_col).count().collect()}
+    cut = {g: test_row_count(n, test_size) for g, n in sizes.items()}
+    small = [g for g, n in sizes.items() if n <= BOUNDARY_BUCKET_ROWS]
+    large = [g for g in sizes if g not in set(small)]
+    parts = []
+    if small:
+        limits = F.create_map(*[x for g in small for x in (F.lit(g), F.lit(cut[g]))])
+        w = Window.partitionBy(group_col).orderBy(md5_order_key(key_text, seed), *tiebreak)
+        parts.append(
+            df.where(F.col(group_col).isin(small))
+            .withColumn(flag, F.row_number().over(w) <= F.element_at(limits, F.col(group_col)))
+        )
+    for g in large:
+        parts.append(hash_split(df.where(F.col(group_col) == F.lit(g)), key_text, tiebreak, test_size, seed, flag))
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return out
+
+
 def train_test_split(df: DataFrame, test_size: float = 0.25, seed: int = 42, id_col: str | None = None,
                      flag: str = "is_test") -> DataFrame:
     """Exact, repeatable, unstratified split; adds a boolean ``flag`` column.

@@ -225,3 +225,13 @@ def majority_share(df: DataFrame, label: str = "label") -> float:
     share = row["pos"] / row["n"]
     return max(share, 1 - share)
 
+
+
+def holdout_report(spark: SparkSession, folder: str, n_estimators: int = 10) -> DataFrame:
+    """How well boosted trees predict default on held-out accounts: the test report.
+
+    A quick version of the full job (few binned trees), for smoke runs.
+    """
+    model = account_model(spark, folder, n_estimators=n_estimators, max_bins=binning.MAX_BINS)
+    scored = model.predict(test_side(spark, folder), keep=[F.col(LABEL_COL).alias("label")])
+    return metrics.classification_report(scored)
