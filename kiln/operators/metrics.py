@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from kiln.functions.columns import clipped_log_loss, safe_div
 from kiln.operators.running import running_totals
+from kiln.session import checkpoint_root
 
 # Buckets of the cheap AUC histogram; scores in [0, 1] fall into equal-width bins.
 AUC_HISTOGRAM_BINS = 4096
@@ -36,6 +37,17 @@ def _grouped(fn):
     return wrapper
 
 
+def _cut(df: DataFrame) -> DataFrame:
+    """Materialize a small aggregate with a reliable checkpoint.
+
+    Reports use their count table in several branches; cutting the lineage
+    there means the (possibly large) scoring expressions above it are planned
+    and run once.
+    """
+    checkpoint_root(df.sparkSession)
+    return df.checkpoint(eager=True)
+
+
 def dedupe_scored(scores: DataFrame, key: str = "score_id", label: str = "label",
                   keep: Sequence[str] = ("run_id", "label", "prediction", "probability")) -> DataFrame:
     """Rows with a known label, each ``key`` once (rows sharing a key are copies).
@@ -65,7 +77,11 @@ def class_metrics(scored: DataFrame, *, by: Sequence[str] = (), label: str = "la
     denominator gives 0.
     """
     by = list(by)
-    cm = confusion_counts(scored, by, label, prediction, weight)
+    cm = _cut(confusion_counts(scored, by, label, prediction, weight))
+    return _class_metrics_from_counts(cm, by)
+
+
+def _class_metrics_from_counts(cm: DataFrame, by: list[str]) -> DataFrame:
     classes = (
         cm.select(*by, F.col("label").alias("class"))
         .union(cm.select(*by, F.col("prediction").alias("class")))
@@ -100,8 +116,8 @@ def classification_report(scored: DataFrame, *, by: Sequence[str] = (), label: s
     over the group's classes (macro) or weighted by support.
     """
     by = list(by)
-    cls = class_metrics(scored, by=by, label=label, prediction=prediction, weight=weight)
-    cm = confusion_counts(scored, by, label, prediction, weight)
+    cm = _cut(confusion_counts(scored, by, label, prediction, weight))
+    cls = _class_metrics_from_counts(cm, by)
     totals = cm.groupBy(*by).agg(
         F.sum("count").cast("bigint").alias("n"),
         F.sum(F.when(F.col("label") == F.col("prediction"), F.col("count")).otherwise(0)).alias("correct"),
@@ -133,7 +149,7 @@ def confusion_matrix(scored: DataFrame, *, by: Sequence[str] = (), label: str =
     """Per group, every (true class, predicted class) pair of the group's classes:
     count and share of the true class's rows (0 when it has none)."""
     by = list(by)
-    cm = confusion_counts(scored, by, label, prediction)
+    cm = _cut(confusion_counts(scored, by, label, prediction))
     classes = cm.select(*by, F.col("label").alias("c")).union(cm.select(*by, F.col("prediction").alias("c"))).distinct()
     class_sets = classes.groupBy(*by).agg(F.array_sort(F.collect_set("c")).alias("cs"))
     pairs = class_sets.select(*by, F.explode("cs").alias("label"), "cs").select(
@@ -158,7 +174,7 @@ def score_counts(scored: DataFrame, by: Sequence[str] = (), label: str = "label"
 
 def _score_points(scored: DataFrame, by: Sequence[str], label: str, probability: str) -> DataFrame:
     """Per group and distinct score t: tp, fp (rows with score >= t) and totals."""
-    counts = score_counts(scored, by, label, probability)
+    counts = _cut(score_counts(scored, by, label, probability))
     run = running_totals(counts, by, "score", ["pos", "neg"])
     return run.select(
         *by, "score", "pos", "neg",
