@@ -29,8 +29,8 @@ def fit_gbt(train: DataFrame, features: list[str], label: str, n_estimators: int
         raise ValueError(f"the training label must have exactly two classes, found {sorted(classes)}")
     assembler = VectorAssembler(inputCols=features, outputCol="_features", handleInvalid="error")
     gbt = GBTClassifier(featuresCol="_features", labelCol="_label", maxIter=n_estimators, stepSize=learning_rate,
-                        maxDepth=max_depth, maxBins=max_bins, seed=seed, predictionCol="_mllib_prediction",
-                        probabilityCol="_probability", rawPredictionCol="_raw")
+                        maxDepth=max_depth, maxBins=max_bins, seed=seed, predictionCol="_mllib_prediction")
+    gbt.setProbabilityCol("_probability").setRawPredictionCol("_raw")
     prepared = train.withColumn("_label", F.col(label).cast("double"))
     return Pipeline(stages=[assembler, gbt]).fit(prepared)
 
