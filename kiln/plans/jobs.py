@@ -102,6 +102,9 @@ def fit_and_report(spark: SparkSession, train: DataFrame, test: DataFrame, featu
         raise FileExistsError(f"a model already exists at {target}; pass overwrite=True to replace it")
     train = train.persist(StorageLevel.MEMORY_AND_DISK)
     check_trainable(train, features, label)
+    test_problems = [p for p in training_problems(test, features, label) if "classes" not in p]
+    if test_problems:
+        raise ValueError("cannot evaluate: " + "; ".join(test_problems))
     log.info("training on %d rows and %d features", train.count(), len(features))
     model = fit_newton(train, features, label, settings.n_estimators, settings.learning_rate,
                        settings.max_depth, settings.max_bins)
@@ -150,6 +153,9 @@ def train_job(spark: SparkSession, root: str, folder: str, model_dir: str, setti
     features = _features_of(layout)
     rows = rows.persist(StorageLevel.MEMORY_AND_DISK)
     log.info("num_samples=%d num_features=%d", rows.count(), len(features))
+    problems = [p for p in training_problems(rows, features, UPLOAD_LABEL) if "classes" not in p]
+    if problems:
+        raise ValueError("cannot train: " + "; ".join(problems))
     split = train_test_split(rows, settings.test_train_ratio, settings.seed, id_col=UPLOAD_ID)
     train = split.where(~F.col("is_test")).drop("is_test")
     test = split.where(F.col("is_test")).drop("is_test")
