@@ -105,10 +105,11 @@ def report_by_model_name(spark: SparkSession, folder: str) -> DataFrame:
 def run_comparison(spark: SparkSession, folder: str, champion: int = CHAMPION_RUN) -> DataFrame:
     """Each run against the champion run on the accounts both scored with known labels."""
     scores = load_table(spark, folder, "account_scores")
-    rows = metrics.dedupe_scored(scores, keep=("run_id", "account_id", "label", "prediction"))
-    champ = rows.where(F.col("run_id") == champion).select(
+    keep = ("run_id", "account_id", "label", "prediction")
+    # Copies share their run, so each side is filtered before de-duplication.
+    champ = metrics.dedupe_scored(scores.where(F.col("run_id") == champion), keep=keep).select(
         "account_id", F.col("label").alias("c_label"), F.col("prediction").alias("c_pred"))
-    others = rows.where(F.col("run_id") != champion)
+    others = metrics.dedupe_scored(scores.where(F.col("run_id") != champion), keep=keep)
     both = others.join(champ, "account_id")
     c_ok = F.col("c_pred") == F.col("c_label")
     r_ok = F.col("prediction") == F.col("label")
