@@ -88,7 +88,11 @@ def report_by_model_name(spark: SparkSession, folder: str) -> DataFrame:
             F.struct("model_version", "started_at"),
         ).alias("r")
     ).select("model_name", "r.*")
-    scored = scored_rows(spark, folder)
+    # One run per model name: the run list is as small as the model registry,
+    # and filtering on it keeps other runs' scores out of the de-duplication.
+    run_ids = [r["run_id"] for r in latest.select("run_id").collect()]
+    scores = load_table(spark, folder, "account_scores").where(F.col("run_id").isin(run_ids))
+    scored = metrics.dedupe_scored(scores, keep=("run_id", "label", "prediction"))
     per_run = scored.groupBy("run_id").agg(
         F.count(F.lit(1)).alias("scored"),
         F.sum(F.when(F.col("label") == F.col("prediction"), 1).otherwise(0)).alias("correct"),
