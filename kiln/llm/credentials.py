@@ -12,6 +12,8 @@ within each class of length, since short runs say less than long ones.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -82,27 +84,39 @@ def randomness(run: Column) -> Column:
         for pair in ([1, 11, 1, 1], [16.0, 26.0, 36.0, 64.0])
     )
     folded = F.when(one_case & ~signs, F.lower(plain)).otherwise(plain)
-    codes = F.transform(F.split(folded, "(?!^)(?!$)"), lambda c: (F.instr(F.lit(ALPHABET), c) - base).cast("double"))
+    # bound to lambda variables, so that they are worked out once a run and not once a character
+    encoding = F.struct(base.alias("base"), size.alias("size"), folded.alias("text"))
+    return _once(encoding, lambda e: _once(_codes(e["text"], e["base"]), lambda codes: _battery(codes, e["size"])))
+
+
+def _once(value: Column, use: Callable[[Column], Column]) -> Column:
+    return F.transform(F.array(value), use)[0]
+
+
+def _codes(text: Column, base: Column) -> Column:
+    return F.transform(F.split(text, "(?!^)(?!$)"), lambda c: (F.instr(F.lit(ALPHABET), c) - base).cast("double"))
+
 
-    def total(values: Column) -> Column:
-        return F.aggregate(values, F.lit(0.0), lambda a, x: a + x)
+def _total(values: Column) -> Column:
+    return F.aggregate(values, F.lit(0.0), lambda a, x: a + x)
 
-    def battery(x: Column) -> Column:
-        n = F.size(x).cast("double")
-        squares = total(F.transform(F.array_distinct(x), lambda v: F.pow(F.size(F.filter(x, lambda y: y == v)).cast("double"), F.lit(2.0))))
-        uniform = (size * squares / n - n - (size - 1)) / F.sqrt(2 * (size - 1))
 
-        later, earlier = F.slice(x, F.lit(2), F.size(x) - 1), F.slice(x, F.lit(1), F.size(x) - 1)
-        high = total(F.transform(x, lambda v: (v >= size / 2).cast("double")))
-        changes = total(F.zip_with(earlier, later, lambda a, b: ((a >= size / 2) != (b >= size / 2)).cast("double")))
-        mixed = 2 * high * (n - high) / n
-        runs = F.when(mixed > 1, (changes - mixed) / F.sqrt(mixed * (mixed - 1) / (n - 1))).otherwise(F.sqrt(n))
+def _battery(x: Column, size: Column) -> Column:
+    """The tests' squared statistics for codes from 0 to ``size`` - 1."""
+    n = F.size(x).cast("double")
+    times = F.transform(F.array_distinct(x), lambda v: F.size(F.filter(x, lambda y: y == v)).cast("double"))
+    uniform = (size * _total(F.transform(times, lambda t: t * t)) / n - n - (size - 1)) / F.sqrt(2 * (size - 1))
 
-        mean, spread = (size - 1) / 2, (size * size - 1) / 12
-        serial = total(F.zip_with(earlier, later, lambda a, b: (a - mean) * (b - mean))) / (spread * F.sqrt(n - 1))
-        return F.pow(F.greatest(uniform, F.lit(0.0)), F.lit(2.0)) + runs * runs + serial * serial
+    later, earlier = F.slice(x, F.lit(2), F.size(x) - 1), F.slice(x, F.lit(1), F.size(x) - 1)
+    high = _total(F.transform(x, lambda v: (v >= size / 2).cast("double")))
+    changes = _total(F.zip_with(earlier, later, lambda a, b: ((a >= size / 2) != (b >= size / 2)).cast("double")))
+    mixed = 2 * high * (n - high) / n
+    runs = F.when(mixed > 1, (changes - mixed) / F.sqrt(mixed * (mixed - 1) / (n - 1))).otherwise(F.sqrt(n))
 
-    return F.transform(F.array(codes), battery)[0]
+    mean, spread = (size - 1) / 2, (size * size - 1) / 12
+    serial = _total(F.zip_with(earlier, later, lambda a, b: (a - mean) * (b - mean))) / (spread * F.sqrt(n - 1))
+    uniform = F.greatest(uniform, F.lit(0.0))
+    return uniform * uniform + runs * runs + serial * serial
 
 
 def _tested(text: Column) -> Column:

@@ -2,7 +2,7 @@
 
 Documents are ordered by id over range partitions. Each partition reports its
 byte total; their running sums give every partition its global offset, and a
-document's shard follows from where its bytes begin on the total length. Only
+document's shard follows from where its middle lies on the total length. Only
 ids, sizes and checksums move, and no task sees more than one partition.
 """
 
@@ -42,9 +42,9 @@ def equal_byte_shards(
     Columns: ``id_col``, ``size`` (UTF-8 bytes of the text plus ``ROW_BYTES``),
     ``text_crc32``, ``shard`` and ``slot`` (position in the shard, from 0). A
     null text has no bytes and the checksum of an empty one. Null ids come
-    first; repeated ids are ordered by checksum and size. Shard sizes differ by
-    less than twice the largest document, so shards may stay empty when there
-    are few documents.
+    first; repeated ids are ordered by checksum and size. A shard's
+    size is off its equal share by less than the largest document, so shards may
+    stay empty when there are few documents.
     """
     text = F.coalesce(F.col(text_col), F.lit(""))
     rows = docs.select(
@@ -72,7 +72,7 @@ def equal_byte_shards(
         "id",
         "size",
         "text_crc32",
-        F.expr(f"cast((first_byte + bytes_before) * cast({n_shards} as decimal(10, 0)) div all_bytes as int)").alias("shard"),
+        F.expr(f"cast((2 * (first_byte + bytes_before) + size) * {n_shards}BD div (2 * all_bytes) as int)").alias("shard"),
         (F.col("first_row") + F.col("rows_before")).alias("row"),
     )
     starts = placed.groupBy("shard").agg(F.min("row").alias("shard_row"))  # one row per shard
