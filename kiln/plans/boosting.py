@@ -8,8 +8,6 @@ exactly; ``gbt_fit`` uses MLlib's ``GBTClassifier``.
 
 from __future__ import annotations
 
-import os
-
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -27,17 +25,6 @@ MAX_DEPTH = 3
 SWEEP_RATES = (0.05, 0.1, 0.25)
 SWEEP_TREES = (10, 100)
 
-_fitted: dict[tuple, NewtonModel] = {}
-
-
-def _table_stamp(folder: str, name: str) -> tuple:
-    path = os.path.join(folder, f"{name}.parquet")
-    try:
-        st = os.stat(path)
-        return (os.path.abspath(path), st.st_mtime_ns, st.st_size)
-    except OSError:
-        return (path,)
-
 
 def account_features(spark: SparkSession, folder: str) -> list[str]:
     """The 23 features of ``credit_accounts``: every column but the id and the label."""
@@ -56,16 +43,9 @@ def test_side(spark: SparkSession, folder: str) -> DataFrame:
 def account_model(spark: SparkSession, folder: str, n_estimators: int = N_ESTIMATORS,
                   learning_rate: float = LEARNING_RATE, max_depth: int = MAX_DEPTH,
                   max_bins: int | None = None) -> NewtonModel:
-    """Newton model fitted on the training side; reused while the table is unchanged."""
-    key = (_table_stamp(folder, "credit_accounts"), n_estimators, learning_rate, max_depth, max_bins)
-    if key not in _fitted:
-        train = training_side(spark, folder).persist(StorageLevel.MEMORY_AND_DISK)
-        try:
-            _fitted[key] = fit_newton(train, account_features(spark, folder), LABEL_COL, n_estimators,
-                                      learning_rate, max_depth, max_bins)
-        finally:
-            train.unpersist()
-    return _fitted[key]
+    """Newton model fitted on the training side."""
+    return fit_newton(training_side(spark, folder), account_features(spark, folder), LABEL_COL, n_estimators,
+                      learning_rate, max_depth, max_bins)
 
 
 def gbt_newton_fit(spark: SparkSession, folder: str) -> DataFrame:
@@ -219,14 +199,6 @@ def learning_rate_sweep(spark: SparkSession, folder: str) -> DataFrame:
     return parts[0].unionByName(parts[1])
 
 
-def majority_share(df: DataFrame, label: str = "label") -> float:
-    """Share of the most common label (the accuracy of always predicting it)."""
-    row = df.agg(F.count(F.lit(1)).alias("n"), F.sum(F.col(label)).alias("pos")).collect()[0]
-    share = row["pos"] / row["n"]
-    return max(share, 1 - share)
-
-
-
 def holdout_report(spark: SparkSession, folder: str, n_estimators: int = 10) -> DataFrame:
     """How well boosted trees predict default on held-out accounts: the test report.
 

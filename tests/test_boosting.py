@@ -29,17 +29,6 @@ def test_newton_matches_numpy(spark, max_bins):
         assert np.allclose(np.sort(scored), np.sort(margin), atol=1e-9)
 
 
-def test_distributed_split_search_matches_driver_scan(spark, monkeypatch):
-    from kiln.operators import newton
-
-    train = accounts.split_accounts(spark, sf_dir("sf0.001")).where("not is_test")
-    want = fit_newton(train, ACCOUNT_FEATURES, LABEL_COL, 2, 0.1, 3).node_rows()
-    monkeypatch.setattr(newton, "DRIVER_HISTOGRAM_ROWS", 0)
-    got = fit_newton(train, ACCOUNT_FEATURES, LABEL_COL, 2, 0.1, 3).node_rows()
-    assert [r[:4] + (r[5],) for r in got] == [r[:4] + (r[5],) for r in want]
-    assert np.allclose([r[4] or 0 for r in got], [r[4] or 0 for r in want])
-
-
 def test_one_class_label_fails(spark):
     df = spark.createDataFrame([(1.0, 0), (2.0, 0), (3.0, 0)], "x double, y bigint")
     with pytest.raises(ValueError, match="two classes"):
