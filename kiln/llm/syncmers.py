@@ -21,7 +21,7 @@ HASH_DIGITS = 12
 
 
 def syncmers(text: Column) -> Column:
-    """48-bit hashes of the text's closed syncmers, in order; a text shorter than a run is one."""
+    """48-bit hashes of the text's closed syncmers, in order; a text without any counts as one."""
     words = F.regexp_extract_all(text, F.lit(WORD_PATTERN), F.lit(0))
     hashes = F.transform(words, lambda w: F.xxhash64(w))
 
@@ -31,7 +31,8 @@ def syncmers(text: Column) -> Column:
             starts, lambda i: F.least(h[i], h[i + RUN_WORDS - 1]) <= F.least(*[h[i + j] for j in range(1, RUN_WORDS - 1)])
         )
         runs = F.transform(closed, lambda i: F.xxhash64(*[h[i + j] for j in range(RUN_WORDS)]))
-        return F.when(F.size(h) >= RUN_WORDS, runs).otherwise(F.array(F.xxhash64(h)))
+        found = F.when(F.size(h) >= RUN_WORDS, runs).otherwise(F.array().cast("array<bigint>"))
+        return F.transform(F.array(found), lambda r: F.when(F.size(r) > 0, r).otherwise(F.array(F.xxhash64(h))))[0]
 
     return F.transform(F.transform(F.array(hashes), chosen)[0], lambda h: F.shiftrightunsigned(h, 16))
 
