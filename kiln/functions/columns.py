@@ -33,8 +33,8 @@ def clipped_log_loss(label: Column, probability: Column) -> Column:
 
 
 def md5_order_key(text: Column, seed: int) -> Column:
-    """Lower-case hex MD5 of ``'<seed>:' || text``: the split order of a row."""
-    return F.md5(F.concat(F.lit(f"{seed}:"), text))
+    """Lower-case hex MD5 of ``'<seed>:' || text``: the split order of a row. Null texts come first."""
+    return F.coalesce(F.md5(F.concat(F.lit(f"{seed}:"), text)), F.lit("0" * 32))
 
 
 def utc_day(ts: Column) -> Column:

@@ -8,6 +8,8 @@ folder whose columns come in another order reads the same.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
@@ -26,15 +28,32 @@ def write_split(df: DataFrame, path: str, id_col: str | None = None,
     out.write.mode("overwrite").option("header", True).csv(path)
 
 
+def _files_by_header(spark: SparkSession, path: str) -> dict[str, list[str]]:
+    """The folder's CSV files, by their header line."""
+    lines = spark.read.option("lineSep", "\n").text(path).select(
+        F.col("_metadata.file_path").alias("file"), F.monotonically_increasing_id().alias("ord"), "value",
+        F.col("_metadata.file_block_start").alias("block"))
+    firsts = lines.where(F.col("block") == 0).groupBy("file").agg(F.min_by("value", "ord").alias("header"))
+    found: dict[str, list[str]] = {}
+    for row in firsts.orderBy("file").collect():
+        found.setdefault(row["header"], []).append(row["file"])
+    return found
+
+
 def read_split(spark: SparkSession, path: str, types: dict[str, str] | None = None,
                default_type: str | None = None) -> DataFrame:
     """Every data line of every CSV file in ``path``, typed by column name.
 
     Columns named in ``types`` are cast to that type, others to
     ``default_type`` (or left as text). A non-empty value that does not
-    convert fails the read.
+    convert fails the read. Files may list their columns in any order.
     """
-    raw = spark.read.option("header", True).csv(path)
+    reader = spark.read.option("header", True)
+    by_header = _files_by_header(spark, path)
+    if len(by_header) > 1:
+        raw = reduce(DataFrame.unionByName, [reader.csv(files) for files in by_header.values()])
+    else:
+        raw = reader.csv(path)
     cols = []
     for c in raw.columns:
         dtype = (types or {}).get(c, default_type)
