@@ -1,9 +1,9 @@
 """Boosted trees with MLlib's ``GBTClassifier``, scored into a plain scored table.
 
-MLlib's defaults differ from the reference library's (20 trees of depth 5,
+MLlib's defaults differ from common practice (20 trees of depth 5,
 32 bins), so trees, depth, rate and bins are always set. MLlib also starts
 from the first tree at weight one and uses mean-gradient leaves; see
-``kiln.operators.newton`` for the reference library's exact algorithm.
+``kiln.operators.newton`` for the exact TreeBoost algorithm.
 """
 
 from __future__ import annotations

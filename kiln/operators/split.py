@@ -31,7 +31,7 @@ COPY_CHUNK = 200_000
 
 
 def test_row_count(n: int, test_size: float) -> int:
-    """``ceil(test_size * n)`` in double precision, with the reference's checks."""
+    """``ceil(test_size * n)`` in double precision, with checks of both."""
     if not (0.0 < float(test_size) < 1.0):
         raise ValueError(f"test_size must be strictly between 0 and 1, got {test_size}")
     if n <= 0:

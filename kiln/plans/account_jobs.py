@@ -44,7 +44,7 @@ def train_accounts(spark: SparkSession, folder: str, model_dir: str, overwrite:
 
 
 def train_job_accounts(spark: SparkSession, folder: str) -> DataFrame:
-    """Single job on credit_accounts with the reference defaults; the test report."""
+    """Single job on credit_accounts with the default settings; the test report."""
     return train_accounts(spark, folder, scratch_path(spark, "accounts-model"))
 
 

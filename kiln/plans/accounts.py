@@ -1,6 +1,6 @@
 """Splits and feature views of the labelled card holders (``credit_accounts``).
 
-The split is the reference workflow's ``train_test_split`` with a seed:
+The split is a ``train_test_split`` with a seed:
 test rows over all rows is ``test_train_ratio``, sizes are exact, and the
 sides depend only on the rows.
 """

@@ -2,7 +2,7 @@
 
 All jobs split ``credit_accounts`` as :func:`kiln.plans.accounts.split_accounts`
 does (test share 0.25, seed 42), fit on the training side only and evaluate on
-the test side. The Newton fits follow the reference library's algorithm
+the test side. The Newton fits follow the TreeBoost algorithm
 exactly; ``gbt_fit`` uses MLlib's ``GBTClassifier``.
 """
 
@@ -142,7 +142,7 @@ def _mllib_split(spark: SparkSession, folder: str):
 
 
 def gbt_fit(spark: SparkSession, folder: str) -> DataFrame:
-    """MLlib boosted trees with the reference settings: sizes and test quality."""
+    """MLlib boosted trees with the default settings: sizes and test quality."""
     model, train = _mllib_split(spark, folder)
     model.write().save(scratch_path(spark, "mllib-gbt"))
     test = test_side(spark, folder)

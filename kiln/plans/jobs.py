@@ -39,7 +39,7 @@ UPLOAD_ID = "id"
 
 @dataclass(frozen=True)
 class Settings:
-    """Parameters of the reference workflow (defaults of its single-script job)."""
+    """Parameters of the training workflow."""
 
     test_train_ratio: float = 0.25
     n_estimators: int = 100
