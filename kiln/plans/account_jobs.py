@@ -12,8 +12,6 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from kiln.operators import metrics
-from kiln.operators.newton import model_exists
 from kiln.plans import boosting, jobs
 from kiln.plans.accounts import split_accounts
 from kiln.session import scratch_path
@@ -27,20 +25,10 @@ ACCOUNT_TYPES = dict(ACCOUNT_FEATURE_TYPES + [(LABEL_COL, "bigint")])
 
 def train_accounts(spark: SparkSession, folder: str, model_dir: str, overwrite: bool = False) -> DataFrame:
     """Fit on the training side of credit_accounts, save the model, report on the test side."""
-    target = f"{model_dir.rstrip('/')}/trained_model"
-    if model_exists(spark, target) and not overwrite:
-        raise FileExistsError(f"a model already exists at {target}; pass overwrite=True to replace it")
     features = boosting.account_features(spark, folder)
-    train = boosting.training_side(spark, folder)
-    jobs.check_trainable(train, features, LABEL_COL)
-    log.info("num_samples=%d num_features=%d", load_table(spark, folder, "credit_accounts").count(),
-             len(features))
-    model = boosting.account_model(spark, folder)
-    model.save(spark, target, overwrite=overwrite)
-    scored_train = model.predict(train, keep=[F.col(LABEL_COL).alias("label")])
-    metrics.fit_metrics(scored_train).write.mode("overwrite").parquet(f"{model_dir.rstrip('/')}/training_metrics")
-    scored = model.predict(boosting.test_side(spark, folder), keep=[F.col(LABEL_COL).alias("label")])
-    return metrics.classification_report(scored)
+    log.info("num_samples=%d num_features=%d", load_table(spark, folder, "credit_accounts").count(), len(features))
+    return jobs.fit_and_report(spark, boosting.training_side(spark, folder), boosting.test_side(spark, folder),
+                               features, LABEL_COL, model_dir, overwrite=overwrite)
 
 
 def train_job_accounts(spark: SparkSession, folder: str) -> DataFrame:
@@ -87,8 +75,9 @@ def write_split_folder(spark: SparkSession, folder: str) -> DataFrame:
 
 def score_new_accounts(spark: SparkSession, folder: str) -> DataFrame:
     """Scores of the distinct new accounts with all features present."""
-    model = boosting.account_model(spark, folder)
     base = scratch_path(spark, "new-account-scores")
+    train_accounts(spark, folder, f"{base}/model")
+    model = jobs.load_saved_model(spark, f"{base}/model")
     scores = jobs.score_accounts(spark, load_table(spark, folder, "new_accounts"), model, f"{base}/quarantine")
     scores.write.mode("overwrite").parquet(f"{base}/scores")
     return spark.read.parquet(f"{base}/scores")

@@ -144,9 +144,9 @@ def _mllib_split(spark: SparkSession, folder: str):
 def gbt_fit(spark: SparkSession, folder: str) -> DataFrame:
     """MLlib boosted trees with the default settings: sizes and test quality."""
     model, train = _mllib_split(spark, folder)
-    model.write().save(scratch_path(spark, "mllib-gbt"))
+    model.save(spark, scratch_path(spark, "mllib-gbt"))
     test = test_side(spark, folder)
-    scored = mllib_gbt.score(model, test, [F.col(LABEL_COL).alias("label")])
+    scored = model.predict(test, [F.col(LABEL_COL).alias("label")])
     fit = metrics.fit_metrics(scored)
     n_train = train.count()
     train.unpersist()
@@ -157,7 +157,7 @@ def gbt_fit(spark: SparkSession, folder: str) -> DataFrame:
 def training_split_metrics(spark: SparkSession, folder: str) -> DataFrame:
     """Fit metrics and confusion counts of the MLlib model on its own training rows."""
     model, train = _mllib_split(spark, folder)
-    scored = mllib_gbt.score(model, train, [F.col(LABEL_COL).alias("label")]).persist()
+    scored = model.predict(train, [F.col(LABEL_COL).alias("label")]).persist()
     fit = metrics.fit_metrics(scored).withColumn("_k", F.lit(0))
     lab, pred = F.col("label"), F.col("prediction")
 

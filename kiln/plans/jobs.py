@@ -1,13 +1,13 @@
 """The training workflows: one job, or a preparation step and a training step.
 
 - :func:`train_job` reads one raw upload folder, splits it exactly, fits
-  Newton-boosted trees on the training side, saves the model under
+  MLlib's boosted trees on the training side, saves the model under
   ``<model folder>/trained_model`` and returns the test report.
 - :func:`prepare_step` stores the two sides as CSV split folders;
   :func:`train_step` trains from such folders; :func:`run_pipeline` runs both,
   and :func:`resume_pipeline` restarts it reusing completed split folders.
-- :func:`train_every_folder` trains one model per upload folder in the same
-  boosting passes and lists the folders that cannot be trained.
+- :func:`train_every_folder` trains one Newton-boosted model per upload folder in
+  the same boosting passes and lists the folders that cannot be trained.
 - Account-table versions of the same steps, and scoring with a saved model.
 
 Every job validates its input before fitting and fails without saving a
@@ -24,9 +24,10 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from kiln.operators import metrics
+from kiln.operators import metrics, saved_models
 from kiln.operators.features import is_numeric
-from kiln.operators.newton import NewtonModel, fit_newton, model_exists
+from kiln.operators.mllib_gbt import GbtModel, fit_gbt
+from kiln.operators.newton import NewtonModel, fit_newton
 from kiln.operators.split import train_test_split
 from kiln.sources import split_folders, uploads
 from kiln.sources.tables import RAW_LABEL
@@ -46,7 +47,7 @@ class Settings:
     learning_rate: float = 0.1
     max_depth: int = 3
     seed: int = 42
-    max_bins: int | None = None
+    max_bins: int = 256
 
 
 PIPELINE_SETTINGS = Settings(learning_rate=0.05)
@@ -95,25 +96,25 @@ def _model_path(model_dir: str) -> str:
 
 
 def fit_and_report(spark: SparkSession, train: DataFrame, test: DataFrame, features: list[str], label: str,
-                   model_dir: str, settings: Settings, overwrite: bool = False) -> DataFrame:
+                   model_dir: str, settings: Settings = Settings(), overwrite: bool = False) -> DataFrame:
     """Validate, fit on ``train``, save the model, record training metrics, report on ``test``."""
     target = _model_path(model_dir)
-    if model_exists(spark, target) and not overwrite:
-        raise FileExistsError(f"a model already exists at {target}; pass overwrite=True to replace it")
+    saved_models.require_free(spark, target, overwrite)
     train = train.persist(StorageLevel.MEMORY_AND_DISK)
-    check_trainable(train, features, label)
-    test_problems = [p for p in training_problems(test, features, label) if "classes" not in p]
-    if test_problems:
-        raise ValueError("cannot evaluate: " + "; ".join(test_problems))
-    log.info("training on %d rows and %d features", train.count(), len(features))
-    model = fit_newton(train, features, label, settings.n_estimators, settings.learning_rate,
-                       settings.max_depth, settings.max_bins)
-    model.save(spark, target, overwrite=overwrite)
-    scored_train = model.predict(train, keep=[F.col(label).alias("label")])
-    metrics.fit_metrics(scored_train).write.mode("overwrite").parquet(f"{model_dir.rstrip('/')}/training_metrics")
-    train.unpersist()
-    scored = model.predict(test, keep=[F.col(label).alias("label")])
-    return metrics.classification_report(scored)
+    try:
+        check_trainable(train, features, label)
+        test_problems = [p for p in training_problems(test, features, label) if "classes" not in p]
+        if test_problems:
+            raise ValueError("cannot evaluate: " + "; ".join(test_problems))
+        model = fit_gbt(train, features, label, settings.n_estimators, settings.learning_rate, settings.max_depth,
+                        settings.max_bins, settings.seed)
+        model.save(spark, target, overwrite=overwrite)
+        fit = metrics.fit_metrics(model.predict(train, [F.col(label).alias("label")])).collect()
+    finally:
+        train.unpersist()
+    log.info("training split: %s", fit[0].asDict())
+    spark.createDataFrame(fit).write.mode("overwrite").parquet(f"{model_dir.rstrip('/')}/training_metrics")
+    return metrics.classification_report(model.predict(test, [F.col(label).alias("label")]))
 
 
 # -- upload folders ---------------------------------------------------------------
@@ -149,9 +150,9 @@ def _features_of(layout: list[tuple[str, str]]) -> list[str]:
 def train_job(spark: SparkSession, root: str, folder: str, model_dir: str, settings: Settings = Settings(),
               overwrite: bool = False) -> DataFrame:
     """Single-script job on one upload folder: report rows of the test side."""
+    saved_models.require_free(spark, _model_path(model_dir), overwrite)
     rows, layout = read_folder(spark, root, folder, f"{model_dir.rstrip('/')}/quarantine")
     features = _features_of(layout)
-    rows = rows.persist(StorageLevel.MEMORY_AND_DISK)
     log.info("num_samples=%d num_features=%d", rows.count(), len(features))
     problems = [p for p in training_problems(rows, features, UPLOAD_LABEL) if "classes" not in p]
     if problems:
@@ -181,21 +182,25 @@ def write_sides(split: DataFrame, train_dir: str, test_dir: str, id_col: str, na
         split_folders.write_split(side, path, id_col, names)
 
 
-def prepare_step(spark: SparkSession, root: str, folder: str, train_dir: str, test_dir: str,
+def prepare_step(spark: SparkSession, root: str, folder: str, train_dir: str, test_dir: str, quarantine_dir: str,
                  settings: Settings = Settings(), resume: bool = False) -> DataFrame:
     """Store exact train and test sides of one folder as CSV split folders.
 
     Files keep the folder's original column names and order, without the id.
-    Returns rows, positives and id sum per side.
+    Malformed lines go to ``quarantine_dir``. Returns rows, positives and id sum
+    per side. With ``resume``, a split folder that is complete stays as it is.
     """
-    rows, layout = read_folder(spark, root, folder)
-    rows = rows.persist(StorageLevel.MEMORY_AND_DISK)
-    log.info("num_samples=%d num_features=%d", rows.count(), len(layout) - 2)
+    rows, layout = read_folder(spark, root, folder, quarantine_dir)
     split = train_test_split(rows, settings.test_train_ratio, settings.seed, id_col=UPLOAD_ID)
     split = split.persist(StorageLevel.MEMORY_AND_DISK)
-    write_sides(split, train_dir, test_dir, UPLOAD_ID, dict(layout), skip_complete=resume)
-    stats = side_stats(split, UPLOAD_LABEL, UPLOAD_ID)
-    return stats
+    try:
+        write_sides(split, train_dir, test_dir, UPLOAD_ID, dict(layout), skip_complete=resume)
+        stats = side_stats(split, UPLOAD_LABEL, UPLOAD_ID)
+        sides = stats.collect()
+    finally:
+        split.unpersist()
+    log.info("num_samples=%d num_features=%d", sum(side["rows"] for side in sides), len(layout) - 2)
+    return spark.createDataFrame(sides, stats.schema)
 
 
 def read_split_for_training(spark: SparkSession, path: str) -> DataFrame:
@@ -216,21 +221,28 @@ def train_step(spark: SparkSession, train_dir: str, test_dir: str, model_dir: st
                           settings, overwrite)
 
 
-def run_pipeline(spark: SparkSession, root: str, folder: str, out_dir: str,
-                 settings: Settings = PIPELINE_SETTINGS, overwrite: bool = False, resume: bool = False):
-    """Prepare then train; returns (side stats, report). Split folders stay if training fails."""
-    base = out_dir.rstrip("/")
-    stats = prepare_step(spark, root, folder, f"{base}/train", f"{base}/test", settings, resume=resume)
-    stats = stats.persist()
-    stats.count()
-    report = train_step(spark, f"{base}/train", f"{base}/test", f"{base}/model", settings, overwrite)
-    return stats, report
+@dataclass(frozen=True)
+class PipelineRun:
+    """What the two-step run leaves: both split folders and the test report."""
 
+    train_dir: str
+    test_dir: str
+    report: DataFrame
 
-def resume_pipeline(spark: SparkSession, root: str, folder: str, out_dir: str,
-                    settings: Settings = PIPELINE_SETTINGS, overwrite: bool = False):
-    """Restart :func:`run_pipeline`: complete split folders are reused, partial ones rewritten."""
-    return run_pipeline(spark, root, folder, out_dir, settings, overwrite, resume=True)
+
+def run_pipeline(spark: SparkSession, root: str, folder: str, out_dir: str, settings: Settings = PIPELINE_SETTINGS,
+                 overwrite: bool = False, resume: bool = False) -> PipelineRun:
+    """Prepare, then train. The split folders stay if training fails.
+
+    With ``resume``, a stopped run goes on: complete split folders are reused (the
+    uploads are not read again if both are), a partly written one is written anew.
+    """
+    base = out_dir.rstrip("/")
+    train_dir, test_dir = f"{base}/train", f"{base}/test"
+    if not resume or not all(split_folders.folder_complete(spark, path) for path in (train_dir, test_dir)):
+        prepare_step(spark, root, folder, train_dir, test_dir, f"{base}/quarantine", settings, resume)
+    report = train_step(spark, train_dir, test_dir, f"{base}/model", settings, overwrite)
+    return PipelineRun(train_dir, test_dir, report)
 
 
 def train_every_folder(spark: SparkSession, root: str, model_dir: str, settings: Settings = Settings()) -> DataFrame:
@@ -281,7 +293,7 @@ def train_every_folder(spark: SparkSession, root: str, model_dir: str, settings:
         usable = split.where(F.col("folder").isin(good))
         train = usable.where(~F.col("is_test")).persist(StorageLevel.MEMORY_AND_DISK)
         model = fit_newton(train, features, UPLOAD_LABEL, settings.n_estimators, settings.learning_rate,
-                           settings.max_depth, settings.max_bins, group_col="folder")
+                           settings.max_depth, group_col="folder")
         model.node_table(spark).write.mode("overwrite").partitionBy("folder").parquet(
             f"{model_dir.rstrip('/')}/trained_models")
         train.unpersist()
@@ -322,12 +334,12 @@ def split_every_folder(spark: SparkSession, root: str, settings: Settings = Sett
 # -- scoring with a saved model -------------------------------------------------
 
 
-def load_saved_model(spark: SparkSession, model_dir: str) -> NewtonModel:
+def load_saved_model(spark: SparkSession, model_dir: str) -> GbtModel:
     """The model a job saved under ``<model folder>/trained_model``."""
-    return NewtonModel.load(spark, _model_path(model_dir))
+    return GbtModel.load(spark, _model_path(model_dir))
 
 
-def score_uploads(spark: SparkSession, root: str, model: NewtonModel, unscored_dir: str) -> DataFrame:
+def score_uploads(spark: SparkSession, root: str, model: GbtModel | NewtonModel, unscored_dir: str) -> DataFrame:
     """Scores of every typed upload row whose folder has all the model's features.
 
     Rows of folders lacking a feature ('missing_feature') and rows with a null
@@ -350,13 +362,10 @@ def score_uploads(spark: SparkSession, root: str, model: NewtonModel, unscored_d
     marked.where(F.col("reason").isNotNull()).select(*uploads.LINE_KEY, "id", "reason").write.mode(
         "overwrite").parquet(unscored_dir)
     good = marked.where(F.col("reason").isNull())
-    m = model.margin()
-    p = 1 / (1 + F.exp(-m))
-    return good.select(*uploads.LINE_KEY, "id", p.alias("probability")).withColumn(
-        "prediction", F.when(F.col("probability") > 0.5, 1).otherwise(0).cast("bigint"))
+    return model.predict(good, [*uploads.LINE_KEY, "id"]).select(*uploads.LINE_KEY, "id", "probability", "prediction")
 
 
-def score_accounts(spark: SparkSession, accounts: DataFrame, model: NewtonModel, quarantine_dir: str,
+def score_accounts(spark: SparkSession, accounts: DataFrame, model: GbtModel | NewtonModel, quarantine_dir: str,
                    id_col: str = "account_id") -> DataFrame:
     """Score each distinct account once; accounts with a null feature go to the quarantine.
 
@@ -371,10 +380,7 @@ def score_accounts(spark: SparkSession, accounts: DataFrame, model: NewtonModel,
     marked.where(F.size("null_columns") > 0).select(id_col, "null_columns").write.mode("overwrite").parquet(
         quarantine_dir)
     good = marked.where(F.size("null_columns") == 0)
-    m = model.margin()
-    p = 1 / (1 + F.exp(-m))
-    return good.select(id_col, p.alias("probability")).withColumn(
-        "prediction", F.when(F.col("probability") > 0.5, 1).otherwise(0).cast("bigint"))
+    return model.predict(good, [id_col]).select(id_col, "probability", "prediction")
 
 
 def evaluate_saved_model(spark: SparkSession, model_dir: str, split_dir: str, label: str) -> DataFrame:
@@ -382,7 +388,7 @@ def evaluate_saved_model(spark: SparkSession, model_dir: str, split_dir: str, la
     model = load_saved_model(spark, model_dir)
     types = {label: "bigint"}
     rows = split_folders.read_split(spark, split_dir, types, default_type="double")
-    scored = model.predict(rows, keep=[F.col(label).alias("label")])
+    scored = model.predict(rows, [F.col(label).alias("label")])
     return metrics.classification_report(scored)
 
 

@@ -11,8 +11,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from kiln.operators.newton import NewtonModel
-from kiln.plans import boosting
+from kiln.operators.mllib_gbt import GbtModel
+from kiln.plans import account_jobs, jobs
 from kiln.session import scratch_path
 from kiln.sources.tables import load_table
 from kiln.streaming.sinks import read_batches, run_available, write_batch
@@ -20,7 +20,7 @@ from kiln.streaming.sinks import read_batches, run_available, write_batch
 DUPLICATE_HORIZON = "6 days"
 
 
-def score_stream(spark: SparkSession, feed: DataFrame, model: NewtonModel, out: str, checkpoint: str) -> None:
+def score_stream(spark: SparkSession, feed: DataFrame, model: GbtModel, out: str, checkpoint: str) -> None:
     deduped = feed.withWatermark("received_at", DUPLICATE_HORIZON).dropDuplicates(["account_id", "received_at"])
     features = model.features
     nulls = F.array_compact(F.array(*[F.when(F.col(c).isNull(), F.lit(c)) for c in features]))
@@ -30,9 +30,7 @@ def score_stream(spark: SparkSession, feed: DataFrame, model: NewtonModel, out:
         df = df.persist()
         write_batch(df.where(F.size("null_columns") > 0).select("account_id", "null_columns"),
                     f"{out}/quarantine", batch_id)
-        p = 1 / (1 + F.exp(-model.margin()))
-        scored = df.where(F.size("null_columns") == 0).select("account_id", p.alias("probability")).withColumn(
-            "prediction", F.when(F.col("probability") > 0.5, 1).otherwise(0).cast("bigint"))
+        scored = model.predict(df.where(F.size("null_columns") == 0), ["account_id"])
         write_batch(scored, f"{out}/scores", batch_id)
         df.unpersist()
 
@@ -48,9 +46,10 @@ def read_scores(spark: SparkSession, out: str) -> DataFrame:
 
 def stream_score_new_accounts(spark: SparkSession, folder: str) -> DataFrame:
     """Scores of the distinct new accounts, computed as a stream; the final table."""
-    model = boosting.account_model(spark, folder)
     schema = load_table(spark, folder, "new_accounts").schema
     feed = spark.readStream.schema(schema).option("pathGlobFilter", "new_accounts.parquet").parquet(folder)
     base = scratch_path(spark, "new-account-stream")
+    account_jobs.train_accounts(spark, folder, f"{base}/model")
+    model = jobs.load_saved_model(spark, f"{base}/model")
     score_stream(spark, feed, model, f"{base}/out", f"{base}/checkpoint")
     return read_scores(spark, f"{base}/out")
