@@ -29,6 +29,7 @@ from kiln.operators.features import is_numeric
 from kiln.operators.mllib_gbt import GbtModel, fit_gbt
 from kiln.operators.newton import NewtonModel, fit_newton
 from kiln.operators.split import train_test_split
+from kiln.session import checkpoint_root
 from kiln.sources import split_folders, uploads
 from kiln.sources.tables import RAW_LABEL
 
@@ -133,12 +134,13 @@ def folder_columns(spark: SparkSession, root: str, folder: str) -> list[tuple[st
 
 
 def read_folder(spark: SparkSession, root: str, folder: str, quarantine_dir: str | None = None):
-    """Typed rows of one folder with only its own columns, and its column layout."""
+    """Typed rows of one folder with only its own columns, stored once, and its column layout."""
     parsed = uploads.parse_lines(uploads.read_lines(spark, root, [folder]))
     if quarantine_dir:
         uploads.line_errors(parsed).write.mode("overwrite").parquet(quarantine_dir)
     layout = folder_columns(spark, root, folder)
-    rows = uploads.typed_rows(parsed).select(*[c for c, _ in layout])
+    checkpoint_root(spark)
+    rows = uploads.typed_rows(parsed).select(*[c for c, _ in layout]).checkpoint()
     log.info("folder %s: num_features=%d", folder, len(layout) - 2)
     return rows, layout
 
@@ -157,7 +159,7 @@ def train_job(spark: SparkSession, root: str, folder: str, model_dir: str, setti
     problems = [p for p in training_problems(rows, features, UPLOAD_LABEL) if "classes" not in p]
     if problems:
         raise ValueError("cannot train: " + "; ".join(problems))
-    split = train_test_split(rows, settings.test_train_ratio, settings.seed, id_col=UPLOAD_ID)
+    split = train_test_split(rows, settings.test_train_ratio, settings.seed, id_col=UPLOAD_ID).checkpoint()
     train = split.where(~F.col("is_test")).drop("is_test")
     test = split.where(F.col("is_test")).drop("is_test")
     return fit_and_report(spark, train, test, features, UPLOAD_LABEL, model_dir, settings, overwrite)
@@ -191,14 +193,10 @@ def prepare_step(spark: SparkSession, root: str, folder: str, train_dir: str, te
     per side. With ``resume``, a split folder that is complete stays as it is.
     """
     rows, layout = read_folder(spark, root, folder, quarantine_dir)
-    split = train_test_split(rows, settings.test_train_ratio, settings.seed, id_col=UPLOAD_ID)
-    split = split.persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        write_sides(split, train_dir, test_dir, UPLOAD_ID, dict(layout), skip_complete=resume)
-        stats = side_stats(split, UPLOAD_LABEL, UPLOAD_ID)
-        sides = stats.collect()
-    finally:
-        split.unpersist()
+    split = train_test_split(rows, settings.test_train_ratio, settings.seed, id_col=UPLOAD_ID).checkpoint()
+    write_sides(split, train_dir, test_dir, UPLOAD_ID, dict(layout), skip_complete=resume)
+    stats = side_stats(split, UPLOAD_LABEL, UPLOAD_ID)
+    sides = stats.collect()
     log.info("num_samples=%d num_features=%d", sum(side["rows"] for side in sides), len(layout) - 2)
     return spark.createDataFrame(sides, stats.schema)
 
