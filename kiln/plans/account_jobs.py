@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from kiln.plans import boosting, jobs
 from kiln.plans.accounts import split_accounts
-from kiln.session import scratch_path
+from kiln.session import checkpoint_root, scratch_path
 from kiln.sources import split_folders
 from kiln.sources.tables import ACCOUNT_FEATURE_TYPES, ID_COL, LABEL_COL, load_table
 
@@ -27,8 +27,10 @@ def train_accounts(spark: SparkSession, folder: str, model_dir: str, overwrite:
     """Fit on the training side of credit_accounts, save the model, report on the test side."""
     features = boosting.account_features(spark, folder)
     log.info("num_samples=%d num_features=%d", load_table(spark, folder, "credit_accounts").count(), len(features))
-    return jobs.fit_and_report(spark, boosting.training_side(spark, folder), boosting.test_side(spark, folder),
-                               features, LABEL_COL, model_dir, overwrite=overwrite)
+    checkpoint_root(spark)
+    split = split_accounts(spark, folder).checkpoint()
+    train, test = (split.where(F.col("is_test") == F.lit(flag)).drop("is_test") for flag in (False, True))
+    return jobs.fit_and_report(spark, train, test, features, LABEL_COL, model_dir, overwrite=overwrite)
 
 
 def train_job_accounts(spark: SparkSession, folder: str) -> DataFrame:

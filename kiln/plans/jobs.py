@@ -98,21 +98,20 @@ def _model_path(model_dir: str) -> str:
 
 def fit_and_report(spark: SparkSession, train: DataFrame, test: DataFrame, features: list[str], label: str,
                    model_dir: str, settings: Settings = Settings(), overwrite: bool = False) -> DataFrame:
-    """Validate, fit on ``train``, save the model, record training metrics, report on ``test``."""
+    """Validate, fit on ``train``, save the model, record training metrics, report on ``test``.
+
+    Both sides are read several times, so they should be stored tables.
+    """
     target = _model_path(model_dir)
     saved_models.require_free(spark, target, overwrite)
-    train = train.persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        check_trainable(train, features, label)
-        test_problems = [p for p in training_problems(test, features, label) if "classes" not in p]
-        if test_problems:
-            raise ValueError("cannot evaluate: " + "; ".join(test_problems))
-        model = fit_gbt(train, features, label, settings.n_estimators, settings.learning_rate, settings.max_depth,
-                        settings.max_bins, settings.seed)
-        model.save(spark, target, overwrite=overwrite)
-        fit = metrics.fit_metrics(model.predict(train, [F.col(label).alias("label")])).collect()
-    finally:
-        train.unpersist()
+    check_trainable(train, features, label)
+    test_problems = [p for p in training_problems(test, features, label) if "classes" not in p]
+    if test_problems:
+        raise ValueError("cannot evaluate: " + "; ".join(test_problems))
+    model = fit_gbt(train, features, label, settings.n_estimators, settings.learning_rate, settings.max_depth,
+                    settings.max_bins, settings.seed)
+    model.save(spark, target, overwrite=overwrite)
+    fit = metrics.fit_metrics(model.predict(train, [F.col(label).alias("label")])).collect()
     log.info("training split: %s", fit[0].asDict())
     spark.createDataFrame(fit).write.mode("overwrite").parquet(f"{model_dir.rstrip('/')}/training_metrics")
     return metrics.classification_report(model.predict(test, [F.col(label).alias("label")]))
