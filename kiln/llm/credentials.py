@@ -4,17 +4,20 @@ Known forms are found by pattern. Beyond them, every long run of key characters
 is a candidate. Its encoding is inferred from its characters, and a battery of
 tests measures how far it is from random text of that encoding: chi-squared for
 the uniform use of the alphabet, a runs test around the alphabet's middle and
-the serial correlation of neighbours. Runs without digits are writing nearly
-always, so they show how often writing looks as random as a candidate does. From
-these rates, candidates are accepted with a bounded share of false discoveries
-within each class of length, since short runs say less than long ones.
+the serial correlation of neighbours. Runs that random text hardly ever gives
+are no keys. For the others, a model of written words and names says how much
+likelier the run is as random text. Under the model, this ratio exceeds x with a
+chance of 1 / x at most, for every length and encoding, which makes 1 / x a
+p-value that needs no other text: one key in one document can be found. From the
+p-values, candidates are accepted with a bounded share of false discoveries.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable
+from math import log2
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kiln.llm.common import documents, unused_name
@@ -30,10 +33,25 @@ LEAST_CHARS = {"assign": 6, "access": 20, "hex": 24}
 #: Candidates for the test battery: runs of base64 characters, plain or for URLs.
 CANDIDATE = r"[A-Za-z0-9+/_-]{20,}"
 ALPHABET = "0123456789abcdefghijklmnopqrstuvwxyzABCDEFGHIJKLMNOPQRSTUVWXYZ+/"
-#: Share of false discoveries accepted in each class of length.
+#: Share of false discoveries accepted.
 FALSE_DISCOVERIES = 0.02
-#: The battery's sum is counted in steps of 1 / SCORE_STEPS up to MAX_SCORE.
-SCORE_STEPS, MAX_SCORE = 4, 100
+#: The battery's sum that one random run in a thousand exceeds, nearly the same for all lengths and encodings.
+MOST_RANDOM_SCORE = 25.0
+#: Evidence is counted in whole bits up to this number.
+MAX_BITS = 500
+
+#: Model of writing: how often letters stand in western European texts, in percent from a to z.
+LETTERS = [7.9, 1.4, 3.2, 4.3, 15, 1.4, 1.7, 3.1, 7.4, 0.4, 0.8, 4.4, 2.7, 8.3, 5.9, 2.4, 0.6, 6.8, 6.9, 7.4, 4.1, 1.2, 1.2, 0.3, 1.0, 0.6]
+#: Classes of characters, and the chance of each class (column) after each class (row) in words, names and paths.
+CLASSES = ["aeiouy", "bcdfghjklmnpqrstvwxz", "AEIOUY", "BCDFGHJKLMNPQRSTVWXZ", "0123456789", "+/"]
+FOLLOWING = [
+    [0.20, 0.70, 0.01, 0.03, 0.02, 0.04],
+    [0.48, 0.42, 0.01, 0.03, 0.02, 0.04],
+    [0.20, 0.40, 0.10, 0.25, 0.02, 0.03],
+    [0.35, 0.20, 0.20, 0.20, 0.02, 0.03],
+    [0.05, 0.08, 0.03, 0.05, 0.69, 0.10],
+    [0.25, 0.42, 0.05, 0.10, 0.13, 0.05],
+]
 
 
 def _found(text: Column, pattern: str, group: int = 0) -> Column:
@@ -67,8 +85,10 @@ def known_spans(text: Column) -> dict[str, Column]:
     return {"assign": _spans(assign, "assign"), "access": _spans(access, "access"), "hex": _spans(hexes, "hex")}
 
 
-def randomness(run: Column) -> Column:
-    """Sum of the squared test statistics of a run of key characters; about 3 if it is random.
+def evidence(run: Column) -> Column:
+    """Whole bits by which a run of key characters is likelier as random text than as writing.
+
+    It is -1 if writing is likelier or if the test battery finds the run unlike random text.
 
     The encoding is hexadecimal, letters of one case, letters of one case with
     digits, or base64, whichever is the smallest that has all characters.
@@ -86,7 +106,13 @@ def randomness(run: Column) -> Column:
     folded = F.when(one_case & ~signs, F.lower(plain)).otherwise(plain)
     # bound to lambda variables, so that they are worked out once a run and not once a character
     encoding = F.struct(base.alias("base"), size.alias("size"), folded.alias("text"))
-    return _once(encoding, lambda e: _once(_codes(e["text"], e["base"]), lambda codes: _battery(codes, e["size"])))
+
+    def tested(e: Column) -> Column:
+        bits = _once(_codes(plain, F.lit(1)), lambda codes: _bits_over_writing(codes, e["size"]))
+        random = _once(_codes(e["text"], e["base"]), lambda codes: _battery(codes, e["size"])) <= MOST_RANDOM_SCORE
+        return _once(bits, lambda b: F.when((b >= 0) & random, F.least(F.floor(b), F.lit(MAX_BITS))).otherwise(-1).cast("int"))
+
+    return _once(encoding, tested)
 
 
 def _once(value: Column, use: Callable[[Column], Column]) -> Column:
@@ -101,8 +127,28 @@ def _total(values: Column) -> Column:
     return F.aggregate(values, F.lit(0.0), lambda a, x: a + x)
 
 
+def _bits_over_writing(codes: Column, size: Column) -> Column:
+    """Base-2 logarithm of a run's chance as random text, divided by its chance as writing after its first character.
+
+    ``codes`` are places in ``ALPHABET``; random text uses ``size`` characters alike.
+    """
+    class_of = [next(k for k, c in enumerate(CLASSES) if letter in c) for letter in ALPHABET]
+    weights = [LETTERS[ord(c.lower()) - ord("a")] if c.isalpha() else 1.0 for c in ALPHABET]
+    totals = [sum(w for w, k in zip(weights, class_of) if k == n) for n in range(len(CLASSES))]
+    within = F.array(*[F.lit(log2(w / totals[k])) for w, k in zip(weights, class_of)])
+    classes = F.array(*map(F.lit, class_of))
+    following = F.array(*[F.lit(log2(share)) for row in FOLLOWING for share in row])
+
+    def bits(earlier: Column, later: Column) -> Column:
+        a, b = earlier.cast("int"), later.cast("int")
+        return following[classes[a] * len(CLASSES) + classes[b]] + within[b]
+
+    later, earlier = F.slice(codes, F.lit(2), F.size(codes) - 1), F.slice(codes, F.lit(1), F.size(codes) - 1)
+    return -(F.size(codes) - 1) * F.log2(size) - _total(F.zip_with(earlier, later, bits))
+
+
 def _battery(x: Column, size: Column) -> Column:
-    """The tests' squared statistics for codes from 0 to ``size`` - 1."""
+    """Sum of the tests' squared statistics for codes from 0 to ``size`` - 1; about 3 if they are random."""
     n = F.size(x).cast("double")
     times = F.transform(F.array_distinct(x), lambda v: F.size(F.filter(x, lambda y: y == v)).cast("double"))
     uniform = (size * _total(F.transform(times, lambda t: t * t)) / n - n - (size - 1)) / F.sqrt(2 * (size - 1))
@@ -119,40 +165,31 @@ def _battery(x: Column, size: Column) -> Column:
     return uniform * uniform + runs * runs + serial * serial
 
 
-def _tested(text: Column) -> Column:
-    """Candidates with their class of length, their score in steps and whether they count as writing."""
+def _tested(text: Column, known: Column) -> Column:
+    """Candidates that no ``known`` span touches, with their evidence in bits."""
 
-    def row(m: Column) -> Column:
-        score = F.least(randomness(m["part"]), F.lit(float(MAX_SCORE)))
-        return F.struct(
-            m["start"],
-            m["end"],
-            F.floor(F.log2(F.length(m["part"]).cast("double"))).cast("int").alias("size"),
-            F.floor(score * SCORE_STEPS).cast("int").alias("score"),
-            (~m["part"].rlike("[0-9]")).alias("writing"),
+    def free(spans: Column) -> Column:
+        return F.filter(
+            _found(text, CANDIDATE),
+            lambda m: m["part"].rlike("[A-Za-z]") & ~F.exists(spans, lambda k: (k["start"] < m["end"]) & (m["start"] < k["end"])),
         )
 
-    with_letters = F.filter(_found(text, CANDIDATE), lambda m: m["part"].rlike("[A-Za-z]"))
-    return F.transform(with_letters, row)
+    return F.transform(_once(known, free), lambda m: F.struct(m["start"], m["end"], evidence(m["part"]).alias("bits")))
 
 
-def accepted_scores(tested: DataFrame) -> dict[int, int]:
-    """The largest accepted score of each class of length.
+def least_evidence(tested: DataFrame) -> int | None:
+    """The least ``bits`` of an accepted candidate; None if none is accepted.
 
-    ``tested`` has ``size``, ``score`` and ``writing``. A candidate's p-value is
-    the share of writing of its class that looks at least as random; the largest
-    score is taken at which the p-value times the candidates, divided by those
-    accepted, stays within ``FALSE_DISCOVERIES``.
+    The least number is taken at which the p-value times the candidates, divided
+    by those accepted, stays within ``FALSE_DISCOVERIES``.
     """
-    counts = tested.groupBy("size", "score").agg(
-        F.count_if("writing").alias("writing"), F.count_if(~F.col("writing")).alias("others")
-    )
-    below = Window.partitionBy("size").orderBy("score")  # at most SCORE_STEPS * MAX_SCORE + 1 rows a class
-    every = Window.partitionBy("size")
-    p = (1 + F.sum("writing").over(below)) / (1 + F.sum("writing").over(every))
-    rate = F.try_divide(p * F.sum("others").over(every), F.sum("others").over(below))
-    kept = counts.select("size", "score", rate.alias("rate")).where(F.col("rate") <= FALSE_DISCOVERIES)
-    return {r["size"]: r["score"] for r in kept.groupBy("size").agg(F.max("score").alias("score")).collect()}
+    counts = {r["bits"]: r["count"] for r in tested.groupBy("bits").count().collect()}  # MAX_BITS + 2 rows at most
+    candidates, accepted, least = sum(counts.values()), 0, None
+    for bits in sorted(counts, reverse=True):
+        accepted += counts[bits]
+        if candidates * 2.0**-bits / accepted <= FALSE_DISCOVERIES:
+            least = bits
+    return least
 
 
 def find_secrets(docs: DataFrame, text_col: str = "text", spans_col: str = "spans") -> DataFrame:
@@ -165,20 +202,14 @@ def find_secrets(docs: DataFrame, text_col: str = "text", spans_col: str = "span
     called ``spans_col`` is replaced.
     """
     text = F.coalesce(F.col(text_col), F.lit(""))
-    limits = accepted_scores(docs.select(F.inline(_tested(text))).select("size", "score", "writing"))
-    limit = F.create_map(*[F.lit(x) for pair in {-1: -1, **limits}.items() for x in pair])  # one entry a class of length
     spans = F.concat(*known_spans(text).values())
-    if limits:
-        known, tested = unused_name(docs.columns, "known"), unused_name(docs.columns, "tested")
-        random = F.filter(
-            F.col(tested),
-            lambda t: ~t["writing"]
-            & (t["score"] <= F.coalesce(F.try_element_at(limit, t["size"]), F.lit(-1)))
-            & ~F.exists(F.col(known), lambda k: (k["start"] < t["end"]) & (t["start"] < k["end"])),
-        )
-        found = docs.withColumns({known: spans, tested: _tested(text)})
-        return found.withColumn(spans_col, F.array_sort(F.concat(known, _spans(random, "random")))).drop(known, tested)
-    return docs.withColumn(spans_col, F.array_sort(spans))
+    least = least_evidence(docs.select(F.inline(_tested(text, spans))).select("bits"))
+    if least is None:
+        return docs.withColumn(spans_col, F.array_sort(spans))
+    known = unused_name(docs.columns, "known")
+    random = F.filter(_tested(text, F.col(known)), lambda t: t["bits"] >= least)
+    found = docs.withColumn(known, spans)
+    return found.withColumn(spans_col, F.array_sort(F.concat(known, _spans(random, "random")))).drop(known)
 
 
 def redact(text: Column, spans: Column, mask: str = "[secret]") -> Column:
