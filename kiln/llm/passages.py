@@ -141,14 +141,22 @@ def _partners(groups: np.ndarray, docs: np.ndarray) -> tuple[np.ndarray, np.ndar
 
 
 def _settled(hashes: np.ndarray, docs: np.ndarray, first: np.ndarray) -> Iterator[pa.RecordBatch]:
-    """Common passages: those repeated in this task are settled, and one of each goes on to meet the others."""
+    """Common passages: those that documents share in this task are settled, the others go on to meet those of other tasks.
+
+    Of each settled passage, one place in two different documents goes on too,
+    so that every other document finds a partner there.
+    """
+    order = np.lexsort((docs, hashes))
+    hashes, docs, first = hashes[order], docs[order], first[order]
     order, new, other = _partners(hashes, docs)
     hashes, docs, first = hashes[order], docs[order], first[order]
     repeated = np.flatnonzero(other != docs)
     yield _rows(_mixed(docs[repeated].view(np.uint64)), docs[repeated], first[repeated], first[repeated], None, other[repeated])
-    own = pa.py_buffer((hashes[new] >> np.uint64(32)).astype(np.uint32))
-    offsets = pa.py_buffer((4 * np.arange(len(new) + 1)).astype(np.int32))
-    yield _rows(hashes[new], docs[new], first[new], first[new], pa.Array.from_buffers(pa.binary(), len(new), [None, offsets, own]))
+    ends = np.append(new[1:], len(hashes)) - 1
+    sent = np.unique(np.concatenate([np.flatnonzero(other == docs), new, ends]))
+    own = pa.py_buffer((hashes[sent] >> np.uint64(32)).astype(np.uint32))
+    offsets = pa.py_buffer((4 * np.arange(len(sent) + 1)).astype(np.int32))
+    yield _rows(hashes[sent], docs[sent], first[sent], first[sent], pa.Array.from_buffers(pa.binary(), len(sent), [None, offsets, own]))
 
 
 def _matches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -5,6 +5,7 @@ import re
 from collections import defaultdict
 
 import numpy as np
+import pyarrow as pa
 import xxhash
 
 from kiln.llm import passages, simhash
@@ -108,3 +109,28 @@ def test_shared_passages(spark, odd_docs, odd_texts, no_docs, monkeypatch):
         assert {(r.doc_id, r.start_word, r.n_words) for r in rows} == want
         assert len(rows) == len(want) and all(r.shared_with != r.doc_id for r in rows)
     assert passages.shared_passages(no_docs).count() == 0
+
+
+def shared_starts(chunks, common):
+    """(id, place) of every shared passage of 50 words; ``chunks`` hold (id, word hashes) pairs."""
+    batches = []
+    for chunk in chunks:
+        ends = np.cumsum([0] + [len(w) for _, w in chunk]).astype(np.int32)
+        words = pa.ListArray.from_arrays(pa.array(ends), pa.array(np.concatenate([w for _, w in chunk]).view(np.int64)))
+        batches.append(pa.RecordBatch.from_arrays([pa.array([i for i, _ in chunk]), words], names=["doc", "words"]))
+    rows = pa.Table.from_batches(passages._suffix_rows(common, 50)(iter(batches))).sort_by("place").combine_chunks()
+    found = pa.Table.from_batches(passages._matches(iter(rows.to_batches()))).to_pylist()
+    return {(r["doc"], at) for r in found for at in range(r["first"], r["last"] + 1)}
+
+
+def test_common_passages_are_found_at_every_place():
+    rng = np.random.default_rng(7)
+    prose = lambda n: rng.integers(0, 1 << 63, n).astype(np.uint64)
+    passage = prose(60)
+    twice = (1, np.concatenate([prose(100), passage, prose(30), passage]))
+    once, again = (2, np.concatenate([passage, prose(20)])), (1, np.concatenate([prose(5), passage]))
+    common = passages.Suffixes(passage, np.array([60]), 50).anchors
+    places = lambda *starts: {(i, at + k) for i, at in starts for k in range(11)}
+    for anchors in (common, common[:0]):
+        assert shared_starts([[twice], [once]], anchors) == places((1, 100), (1, 190), (2, 0))
+        assert shared_starts([[twice, once], [again]], anchors) == places((1, 100), (1, 190), (2, 0), (1, 5))
