@@ -18,10 +18,13 @@ from kiln.sources.tables import load_table
 
 
 def keep_good_documents(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Drop documents whose quality is low or that are toxic."""
+    """Drop documents whose quality is low or that are toxic; ids may be null or repeated."""
     training = quality.training_texts(docs, load_table(spark, folder, "labels"))
-    good = quality.score_quality(docs, training).where(F.col("quality") >= quality.KEEP_FROM)
-    return docs.join(good.select("doc_id"), "doc_id", "left_semi").select(docs.columns)
+    # never null, and equal only for rows that are alike in all that their quality rests on
+    key = unused_name(docs.columns, "row_key")
+    keyed = docs.withColumn(key, F.to_json(F.struct("doc_id", F.sha2("text", 256).alias("text"), "source", "lang")))
+    good = quality.score_quality(keyed, training, id_col=key).where(F.col("quality") >= quality.KEEP_FROM)
+    return keyed.join(good.select(key), key, "left_semi").select(docs.columns)
 
 
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
