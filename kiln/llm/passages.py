@@ -31,8 +31,9 @@ MIN_WORDS = 50
 #: Documents sampled for common suffixes, and the share of them that makes a suffix common.
 SAMPLE_DOCS = 2_000
 COMMON_SHARE = 0.01
-#: Words that a task looks at together.
+#: Words that a task looks at together; their places must fit into the PLACE_BITS low bits of a hash.
 CHUNK_WORDS = 1 << 20
+PLACE_BITS = 22
 BASE = np.uint64(0x9E3779B97F4A7C15)
 NO_ID = -(1 << 63)
 
@@ -57,7 +58,7 @@ class Suffixes:
             self.anchors = _mixed((sums[anchor_words:] - sums[:-anchor_words]) * inverse[: n - anchor_words + 1])
             passages = _mixed((sums[min_words:] - sums[:-min_words]) * inverse[: n - min_words + 1])
         # smallest hash within reach, the leftmost among equals: hash in the high bits, place in the low ones
-        low = np.uint64((1 << 22) - 1)
+        low = np.uint64((1 << PLACE_BITS) - 1)
         least = (self.anchors & ~low) | np.arange(len(self.anchors), dtype=np.uint64)
         width = 1
         while 2 * width <= reach:
@@ -71,8 +72,14 @@ class Suffixes:
         self.suffix = (least[starts] & low).astype(np.int64)
 
 
-def _chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
-    """Document ids, word counts and word hashes, about ``CHUNK_WORDS`` words at a time."""
+def _chunks(batches: Iterator[pa.RecordBatch], min_words: int) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray, int]]:
+    """Document ids, word counts, word hashes and the first word's place, at most ``CHUNK_WORDS`` words at a time.
+
+    A longer document comes in parts that overlap by ``min_words`` - 1 words, so
+    each of its shortest passages lies in exactly one part. Only later parts
+    start at another place than 0.
+    """
+    overlap = min_words - 1
     for batch in batches:
         ids, lists = batch.column(0).to_numpy(), batch.column(1)
         ends = lists.offsets.to_numpy()
@@ -80,7 +87,13 @@ def _chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[np.ndarray, np.
         first = 0
         while first < len(ids):
             last = max(first + 1, int(np.searchsorted(ends, ends[first] + CHUNK_WORDS)) - 1)
-            yield ids[first:last], np.diff(ends[first : last + 1]), words[ends[first] : ends[last]]
+            chunk = words[ends[first] : ends[last]]
+            if len(chunk) <= CHUNK_WORDS:
+                yield ids[first:last], np.diff(ends[first : last + 1]), chunk, 0
+            else:
+                for at in range(0, len(chunk) - overlap, CHUNK_WORDS - overlap):
+                    part = chunk[at : at + CHUNK_WORDS]
+                    yield ids[first:last], np.array([len(part)]), part, at
             first = last
 
 
@@ -88,14 +101,14 @@ def _suffix_rows(common: np.ndarray, min_words: int):
     """A task function that turns word hashes into rows of ``SUFFIX_SCHEMA``."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for ids, lengths, words in _chunks(batches):
+        for ids, lengths, words, start in _chunks(batches, min_words):
             if len(words) < min_words:
                 continue
             found = Suffixes(words, lengths, min_words)
             if not len(found.starts):
                 continue
             anchors, docs = found.anchors[found.suffix], ids[found.doc_of]
-            first = (found.starts - found.first_word[found.doc_of]).astype(np.int32)
+            first = (start + found.starts - found.first_word[found.doc_of]).astype(np.int32)
             is_common = np.isin(anchors, common)
 
             rare = np.flatnonzero(~is_common)

@@ -134,3 +134,13 @@ def test_common_passages_are_found_at_every_place():
     for anchors in (common, common[:0]):
         assert shared_starts([[twice], [once]], anchors) == places((1, 100), (1, 190), (2, 0))
         assert shared_starts([[twice, once], [again]], anchors) == places((1, 100), (1, 190), (2, 0), (1, 5))
+
+
+def test_passages_far_into_a_long_text_are_found():
+    rng = np.random.default_rng(8)
+    long = rng.integers(0, 1 << 63, 4_400_000).astype(np.uint64)
+    step = passages.CHUNK_WORDS - 49
+    starts = [step - 30, 4 * step - 5, 4_300_000]  # the first two lie across the edges of parts
+    others = [(2 + k, long[at : at + 60]) for k, at in enumerate(starts)]
+    want = {(1, at + k) for at in starts for k in range(11)} | {(i, k) for i, _ in others for k in range(11)}
+    assert shared_starts([[(1, long)], others], np.empty(0, np.uint64)) == want
