@@ -230,9 +230,13 @@ def _listed(spans: Column) -> Column:
     return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", kinds[s["kind"]], s["start"], s["end"])), ",")
 
 
+def _count(spans: Column, kind: str) -> Column:
+    return F.size(F.filter(spans, lambda s: s["kind"] == KINDS.index(kind))).cast("long")
+
+
 def secrets_in_folder(spark: SparkSession, folder: str) -> DataFrame:
     """Secrets in the documents of a folder: counts by known form, their digest, and all spans."""
     found = find_secrets(documents(spark, folder).select("doc_id", "text"))
-    counts = [F.size(F.filter("spans", lambda s, k=k: s["kind"] == k)).cast("long").alias(f"n_{KINDS[k]}") for k in range(3)]
+    counts = [_count(F.col("spans"), kind).alias(f"n_{kind}") for kind in LEAST_CHARS]
     known = F.filter("spans", lambda s: s["kind"] < 3)
     return found.select("doc_id", *counts, F.sha2(_listed(known), 256).alias("base_sha256"), _listed(F.col("spans")).alias("spans"))
