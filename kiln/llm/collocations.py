@@ -36,11 +36,13 @@ COVERED = 50
 #: Bits of a level's table.
 TABLE_BITS = 1 << 27
 #: Different fingerprints or phrases that a task counts before it hands them on.
-HELD = 2_000_000
+HELD = 1_000_000
+#: Bytes of text that a task looks at together.
+PORTION_BYTES = 2_000_000
 
 
 def _by_language(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[str, list[bytes]]]:
-    for batch in batches:
+    for batch in ngrams.portions(batches, PORTION_BYTES):
         languages = batch.column("lang").to_pylist()
         texts = batch.column("text").cast(pa.binary()).to_pylist()
         for language in sorted(set(languages)):

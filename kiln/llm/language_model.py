@@ -8,7 +8,7 @@ be far larger than any machine's memory, and no task needs more than its range.
 
 A trie level keeps the contexts that occur, pointers to where the successors of each
 begin, the successors in ascending order and a quantised probability for each. The
-pointers never fall, so they are stored by Elias and Fano's code, as are the contexts.
+pointers never fall, so they are stored by Elias and Fano's code.
 A sequence is looked up among the successors of its own context only, which is why a
 few bits tell successors apart.
 
@@ -40,9 +40,9 @@ ORDER = 2
 #: How many occurrences of a context the shorter context is worth.
 WEIGHT = 64.0
 #: Bytes of text in a block, but for longer texts.
-BLOCK_BYTES = 16_000_000
+BLOCK_BYTES = 8_000_000
 #: Different sequences that one trie holds on average, counted once for each block that has them.
-RANGE_KEYS = 3_000_000
+RANGE_KEYS = 1_500_000
 #: Bits of a successor in its context. The first bits of a key deal the successors of one context over 32 ranges.
 SUCCESSOR_BITS, DEALT_BITS = 30, 5
 #: Steps of a stored probability for each power of two.
@@ -101,12 +101,12 @@ class EliasFano:
         return out
 
 
-def _search(read, low: np.ndarray, high: np.ndarray, wanted: np.ndarray) -> np.ndarray:
-    """For each number the first place from ``low`` to before ``high`` where ``read`` gives at least it, or ``high``."""
+def _search(values: np.ndarray, low: np.ndarray, high: np.ndarray, wanted: np.ndarray) -> np.ndarray:
+    """For each number the first place from ``low`` to before ``high`` with at least that value, or ``high``."""
     low, high = low.copy(), high.copy()
     while len(open_ := np.flatnonzero(low < high)):
         middle = (low[open_] + high[open_]) // 2
-        less = read(middle) < wanted[open_]
+        less = values[middle] < wanted[open_]
         low[open_[less]] = middle[less] + 1
         high[open_[~less]] = middle[~less]
     return low
@@ -118,24 +118,21 @@ class Level:
     def __init__(self, keys: np.ndarray, counts: np.ndarray, train_tokens: int):
         context = keys >> np.uint64(SUCCESSOR_BITS)
         first = np.flatnonzero(np.concatenate([[True], context[1:] != context[:-1]])) if len(keys) else np.zeros(0, np.int64)
-        self.base = int(context[0]) if len(keys) else 0
-        self.contexts = EliasFano(context[first] - np.uint64(self.base))
+        self.contexts = context[first]
         self.pointers = EliasFano(np.append(first, len(keys)))
         self.successors = (keys & np.uint64((1 << SUCCESSOR_BITS) - 1)).astype(np.uint32)
         self.codes = np.round(STEPS * np.log2(train_tokens / counts)).astype(np.uint16)
 
     def codes_of(self, keys: np.ndarray) -> np.ndarray:
         """The stored probabilities of ascending keys as steps below one, plus one; 0 for those that never occurred."""
-        context = (keys >> np.uint64(SUCCESSOR_BITS)).astype(np.int64) - self.base
-        asked, which = np.unique(context, return_inverse=True)
-        n = self.contexts.size
-        place = _search(self.contexts.at, np.zeros(len(asked), np.int64), np.full(len(asked), n), asked)
-        there = np.flatnonzero(place < n)
-        there = there[self.contexts.at(place[there]) == asked[there]]
+        asked, which = np.unique(keys >> np.uint64(SUCCESSOR_BITS), return_inverse=True)
+        place = np.searchsorted(self.contexts, asked)
+        there = np.flatnonzero(place < len(self.contexts))
+        there = there[self.contexts[place[there]] == asked[there]]
         start, end = np.zeros((2, len(asked)), np.int64)
         start[there], end[there] = self.pointers.at(place[there]), self.pointers.at(place[there] + 1)
         successor = (keys & np.uint64((1 << SUCCESSOR_BITS) - 1)).astype(np.uint32)
-        at = _search(self.successors.__getitem__, start[which], end[which], successor)
+        at = _search(self.successors, start[which], end[which], successor)
         found = np.flatnonzero(at < end[which])
         found = found[self.successors[at[found]] == successor[found]]
         codes = np.zeros(len(keys), np.uint16)
@@ -184,23 +181,16 @@ def _tokens(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
 def _to_blocks(batches: Iterator[pa.RecordBatch], order: int) -> Iterator[pa.RecordBatch]:
     """Rows of ``BLOCKS``."""
     number = TaskContext.get().partitionId() << 32
-    for batch in batches:
-        texts = batch.column("text").cast(pa.binary()).to_pylist()
-        ids = batch.column("doc_id")
-        held_out = np.array(batch.column("held_out").to_pylist(), bool)
-        part = np.cumsum([len(t) for t in texts]) // BLOCK_BYTES
-        for own in np.split(np.arange(len(texts)), np.flatnonzero(np.diff(part)) + 1):
-            if not len(own):
-                continue
-            tokens, lengths = _tokens([texts[i] for i in own])
-            words, tokens = np.unique(tokens, return_inverse=True)
-            train = int(lengths[~held_out[own]].sum())
-            own_ids = ids.slice(own[0], len(own))
-            yield _rows(BLOCKS, [(
-                number, own_ids.fill_null(0).to_numpy(zero_copy_only=False).tobytes(), own_ids.is_valid().to_numpy(zero_copy_only=False).tobytes(),
-                held_out[own].tobytes(), lengths.tobytes(), _packed(words), _packed(tokens.astype(np.int32)), train, len(words) + (order - 1) * len(tokens),
-            )])
-            number += 1
+    for part in ngrams.portions(batches, BLOCK_BYTES):
+        ids, held_out = part.column("doc_id"), np.array(part.column("held_out").to_pylist(), bool)
+        tokens, lengths = _tokens(part.column("text").cast(pa.binary()).to_pylist())
+        words, tokens = np.unique(tokens, return_inverse=True)
+        yield _rows(BLOCKS, [(
+            number, ids.fill_null(0).to_numpy(zero_copy_only=False).tobytes(), ids.is_valid().to_numpy(zero_copy_only=False).tobytes(),
+            held_out.tobytes(), lengths.tobytes(), _packed(words), _packed(tokens.astype(np.int32)),
+            int(lengths[~held_out].sum()), len(words) + (order - 1) * len(tokens),
+        )])
+        number += 1
 
 
 def _ask(batches: Iterator[pa.RecordBatch], order: int, ranges: int) -> Iterator[pa.RecordBatch]:

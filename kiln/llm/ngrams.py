@@ -5,8 +5,11 @@ from __future__ import annotations
 import hashlib
 from collections.abc import Iterator
 from functools import lru_cache
+from itertools import pairwise
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 
 #: Bytes hashed at once; a longer word makes a longer window.
 WINDOW = 1 << 20
@@ -41,6 +44,16 @@ def byte_table(codes: str | bytes | list[int]) -> np.ndarray:
     return table
 
 
+def portions(batches: Iterator[pa.RecordBatch], most_bytes: int) -> Iterator[pa.RecordBatch]:
+    """The rows of all batches, cut so that a portion has about ``most_bytes`` of ``text``, or one longer text."""
+    for batch in batches:
+        part = np.cumsum(pc.binary_length(batch.column("text")).to_numpy(), dtype=np.int64) // most_bytes
+        cuts = [0, *(np.flatnonzero(np.diff(part)) + 1).tolist(), batch.num_rows]
+        for start, end in pairwise(cuts):
+            if end > start:
+                yield batch.slice(start, end - start)
+
+
 class Words:
     """The words of a window of text, with single blanks between them.
 

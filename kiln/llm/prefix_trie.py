@@ -229,7 +229,7 @@ def _nodes(batches: Iterator[pa.RecordBatch], surroundings: dict[int, tuple]) ->
             np.full(len(depth), c.least), depth, [above.least if above else None] + [c.least] * last,
             np.full(len(depth), c.convs), np.array([1] * last + [c.children]), np.full(len(depth), c.leaves),
             c.shared - (c.convs - 1) * own.sums[i][np.maximum(depth - 1, 0)], [NO_ENDS] * last + [ends],
-        ))
+        ))
         n_rows += len(depth)
         if n_rows >= BATCH_ROWS:
             yield _batch(rows, names)
