@@ -52,24 +52,24 @@ def _by_language(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[str, list[
 def _frequent(words: ngrams.Words, seed: np.uint64, tables: list[np.ndarray]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """For phrases of 1, 2, ... words: their fingerprints by first word, and which may be frequent.
 
-    The level after the last table has those whose parts may be frequent.
+    The ``tables`` are for 2 words and more; single words always may be. The level
+    after the last table has the phrases whose parts may be frequent.
     """
-    passed = None
-    for size in range(1, len(tables) + 2):
+    passed = np.ones(len(words.starts), bool)
+    for size in range(1, len(tables) + 3):
         prints = ngrams.mixed(words.sequences(size) ^ seed)
-        if passed is None:
-            passed = np.ones(len(prints), bool)
-        else:
+        if size > 1:
             passed = passed[:-1] & passed[1:] & (words.piece[: len(prints)] == words.piece[size - 1 :])
-        if size <= len(tables):
-            bit = prints % np.uint64(8 * len(tables[size - 1]))
-            passed = passed & (tables[size - 1][bit >> np.uint64(3)] >> (bit & np.uint64(7)).astype(np.uint8) & 1).astype(bool)
+        if 1 < size < len(tables) + 2:
+            table = tables[size - 2]
+            bit = prints % np.uint64(8 * len(table))
+            passed = passed & (table[bit >> np.uint64(3)] >> (bit & np.uint64(7)).astype(np.uint8) & 1).astype(bool)
         yield prints, passed
 
 
 def _count_prints(batches: Iterator[pa.RecordBatch], tables: list[np.ndarray]) -> Iterator[pa.RecordBatch]:
-    """Fingerprints of the phrases one word longer than the last table's, with their number."""
-    size = len(tables) + 1
+    """Fingerprints of the phrases one word longer than the last table's (at first two words), with their number."""
+    size = len(tables) + 2
     held, counts, waiting, n_waiting = np.zeros(0, np.uint64), np.zeros(0, np.int64), [], 0
 
     def merged() -> tuple[np.ndarray, np.ndarray]:
@@ -126,10 +126,10 @@ def _count_phrases(batches: Iterator[pa.RecordBatch], tables: list[np.ndarray])
 
     for language, texts in _by_language(batches):
         own = counts.setdefault(language, Counter())
-        for words in ngrams.windows(texts, BLANKS, BREAKS, b"\n", len(tables)):
+        for words in ngrams.windows(texts, BLANKS, BREAKS, b"\n", len(tables) + 1):
             text = words.text.tobytes()
             own[b""] += len(words.starts) - words.fresh
-            levels = islice(_frequent(words, ngrams.seed(language), tables), len(tables))
+            levels = islice(_frequent(words, ngrams.seed(language), tables), len(tables) + 1)
             for size, (_, passed) in enumerate(levels, 1):
                 first = max(0, words.fresh - size + 1)
                 at = first + np.flatnonzero(passed[first:])
@@ -147,7 +147,7 @@ def frequent_phrases(docs: DataFrame) -> DataFrame:
     """
     texts = docs.select(F.coalesce(F.col("lang").cast("string"), F.lit("und")).alias("lang"), F.coalesce("text", F.lit("")).alias("text"))
     tables: list[np.ndarray] = []
-    for _ in range(MOST_WORDS):
+    for _ in range(MOST_WORDS - 1):
         known = list(tables)
         tables.append(_table(texts.mapInArrow(lambda batches, known=known: _count_prints(batches, known), "print long, n long")))
     counted = texts.mapInArrow(lambda batches: _count_phrases(batches, tables), "lang string, phrase string, n long")
@@ -186,9 +186,9 @@ def collocations(docs: DataFrame) -> DataFrame:
     around = phrases.where("size > 2").select("lang", F.explode(inner).alias("phrase"), "a").groupBy("lang", "phrase").agg(F.max("a").alias("longer"))
     kept = weakest.join(around, ["lang", "phrase"], "left").where(F.coalesce(100 * F.col("longer") < COVERED * F.col("a"), F.lit(True)))
     order = Window.partitionBy("lang").orderBy(F.desc("score"), F.desc("a"), "phrase")
-    best = kept.withColumn("rank", F.row_number().over(order).cast("long")).where(F.col("rank") <= TOP)
+    best = kept.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= TOP)
     totals = counts.where(F.col("phrase") == "").select("lang", "n")
-    return best.join(totals, "lang").select("lang", "rank", "phrase", "a", "l", "r", "n", "score")
+    return best.join(totals, "lang").select("lang", F.col("rank").cast("long").alias("rank"), "phrase", "a", "l", "r", "n", "score")
 
 
 def collocations_in_folder(spark: SparkSession, folder: str) -> DataFrame:

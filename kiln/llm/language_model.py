@@ -40,9 +40,9 @@ ORDER = 2
 #: How many occurrences of a context the shorter context is worth.
 WEIGHT = 64.0
 #: Bytes of text in a block, but for longer texts.
-BLOCK_BYTES = 8_000_000
+BLOCK_BYTES = 6_000_000
 #: Different sequences that one trie holds on average, counted once for each block that has them.
-RANGE_KEYS = 1_500_000
+RANGE_KEYS = 1_000_000
 #: Bits of a successor in its context. The first bits of a key deal the successors of one context over 32 ranges.
 SUCCESSOR_BITS, DEALT_BITS = 30, 5
 #: Steps of a stored probability for each power of two.

@@ -68,13 +68,13 @@ def test_windows_and_early_rows_change_nothing(odd_texts, monkeypatch):
     full = np.full(8, 255, np.uint8)
     f, n = phrase_counts(texts)
     counted = Counter()
-    for batch in collocations._count_phrases(iter(batches), [full] * 3):
+    for batch in collocations._count_phrases(iter(batches), [full] * 2):
         for row in batch.to_pylist():
             counted[row["phrase"]] += row["n"]
     assert counted == Counter({" ".join(p): a for p, a in f.items()}) + Counter({"": n})
-    for size in (1, 2, 3):
+    for size in (2, 3):
         prints = Counter()
-        for batch in collocations._count_prints(iter(batches), [full] * (size - 1)):
+        for batch in collocations._count_prints(iter(batches), [full] * (size - 2)):
             for row in batch.to_pylist():
                 prints[row["print"]] += row["n"]
         assert sorted(prints.values()) == sorted(a for p, a in f.items() if len(p) == size)
