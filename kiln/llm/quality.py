@@ -48,13 +48,21 @@ def _with_features(docs: DataFrame) -> DataFrame:
 
 
 def fit_classifier(labelled: DataFrame) -> PipelineModel:
-    """Fit on ``text`` and ``good`` (0 or 1); the rows should be bounded, see ``TRAINING_ROWS``."""
+    """Fit on ``text`` and ``good`` (0 or 1); the rows should be bounded, see ``TRAINING_ROWS``.
+
+    If no word is in ``LEAST_DOCUMENTS`` texts, only the shape of the texts counts.
+    """
+    training = stored(_with_features(labelled).select("words", *SHAPE, "good"), "training")
+    common = training.select(F.explode("words").alias("word")).groupBy("word").count().where(F.col("count") >= LEAST_DOCUMENTS)
+    words = [CountVectorizer(inputCol="words", outputCol="counts", binary=True, vocabSize=VOCABULARY, minDF=LEAST_DOCUMENTS)]
+    if common.isEmpty():
+        words = []
     stages = [
-        CountVectorizer(inputCol="words", outputCol="counts", binary=True, vocabSize=VOCABULARY, minDF=LEAST_DOCUMENTS),
-        VectorAssembler(inputCols=["counts", *SHAPE], outputCol="features"),
+        *words,
+        VectorAssembler(inputCols=["counts"] * len(words) + SHAPE, outputCol="features"),
         LogisticRegression(labelCol="good", regParam=REGULARIZATION, elasticNetParam=1.0, maxIter=100),
     ]
-    return Pipeline(stages=stages).fit(stored(_with_features(labelled).select("words", *SHAPE, "good"), "training"))
+    return Pipeline(stages=stages).fit(training)
 
 
 def _logit(p: Column) -> Column:
@@ -92,10 +100,14 @@ def score_quality(
 ) -> DataFrame:
     """Quality of every row: ``id_col``, ``evidence`` (nats), ``site_rate`` and ``quality``, the posterior.
 
-    ``labelled`` has ``text`` and ``good`` (0 or 1; both must occur). Null hosts
+    ``labelled`` has ``text`` and ``good`` (0 or 1). If it lacks either kind, nothing
+    can be learnt: there is no evidence, and all rates are one half. Null hosts
     and sections form groups of their own. Null and blank texts have quality 0.
-    Repeated rows are scored each, rows with a null id too.
+    Repeated rows are scored each, rows with a null id too. An empty table gives no rows.
     """
+    if labelled.select("good").distinct().count() < 2:
+        blank = ~F.coalesce(text_col, F.lit("")).rlike(WORD_PATTERN)
+        return docs.select(id_col, F.lit(0.0).alias("evidence"), F.lit(0.5).alias("site_rate"), F.when(blank, 0.0).otherwise(0.5).alias("quality"))
     model = fit_classifier(labelled)
     prior = labelled.agg((F.sum("good") + 1) / (F.count("*") + 2)).first()[0]
     rows = docs.select(
