@@ -72,17 +72,18 @@ def _in_order(places: Column) -> Column:
 def likeness(a: Column, b: Column) -> Column:
     """Share of the runs of two sketches' texts that both have in the same order, 0 to 1; estimated for long texts."""
     place = F.lit(2**PLACE_BITS - 1)
-    runs_a, runs_b = (F.transform(x, _run) for x in (a, b))
-    union = F.slice(F.array_sort(F.array_union(runs_a, runs_b)), 1, KEPT_RUNS)
 
-    def share(union: Column) -> Column:
-        common = F.array_intersect(F.array_intersect(runs_a, runs_b), union)
-        own, other = (F.filter(x, lambda y: F.array_contains(common, _run(y))) for x in (a, b))  # both by hash
+    def shared(runs: Column) -> Column:
+        union = F.slice(F.array_sort(F.array_union(runs["a"], runs["b"])), 1, KEPT_RUNS)
+        found = _once(union, lambda u: F.struct(F.array_intersect(F.array_intersect(runs["a"], runs["b"]), u).alias("common"), F.size(u).alias("all")))
+        return F.when(F.arrays_overlap(runs["a"], runs["b"]), _once(found, share)).otherwise(0.0)
+
+    def share(found: Column) -> Column:
+        own, other = (F.filter(x, lambda y: F.array_contains(found["common"], _run(y))) for x in (a, b))  # both by hash
         pairs = F.zip_with(own, other, lambda x, y: F.struct(x.bitwiseAND(place).alias("a"), y.bitwiseAND(place).alias("b")))
-        chain = _in_order(F.transform(F.array_sort(pairs), lambda p: p["b"]))
-        return F.when(F.size(common) > 0, chain / F.size(union)).otherwise(0.0)
+        return _in_order(F.transform(F.array_sort(pairs), lambda p: p["b"])) / found["all"]
 
-    return F.when(a == b, 1.0).otherwise(_once(union, share))
+    return F.when(a == b, 1.0).otherwise(_once(F.struct(F.transform(a, _run).alias("a"), F.transform(b, _run).alias("b")), shared))
 
 
 def fingerprint(kept: Column) -> Column:
