@@ -25,6 +25,8 @@ from kiln.functions.columns import md5_order_key
 BOUNDARY_BUCKET_ROWS = 50_000
 # At most 16**PREFIX_STEP prefix counts are collected per refinement pass.
 PREFIX_STEP = 4
+# Hexadecimal digits by which the rows of each group are counted: a million numbers for a group at most.
+GROUP_PREFIX = 5
 # Copies of one repeated row are generated in chunks of this size, so that a
 # hot row repeated millions of times is spread over many tasks.
 COPY_CHUNK = 200_000
@@ -90,30 +92,27 @@ def hash_split(df: DataFrame, key_text: Column, tiebreak: list[Column], test_siz
 
 def grouped_hash_split(df: DataFrame, group_col: str, key_text: Column, tiebreak: list[Column],
                        test_size: float, seed: int, flag: str = "is_test") -> DataFrame:
-    """:func:`hash_split` applied to every group on its own (each group its own n).
+    """:func:`hash_split` applied to every group on its own, all groups in the same passes.
 
-    Groups of at most ``BOUNDARY_BUCKET_ROWS`` rows are ranked together in one
-    window partitioned by group; each larger group is cut with the bounded
-    prefix search of :func:`hash_split`, so no task ranks a large group.
+    A group's test side has ``ceil(test_size * n)`` of its n rows, so a single row is
+    a test row. Rows are counted by group and hash prefix; running totals of these
+    counts give the prefix at which each group's cut lies. Only the rows with that
+    prefix, about one in ``16 ** GROUP_PREFIX``, are ranked. Null groups are one group.
+    ``df`` is read three times, so it should be a stored table.
     """
-    sizes = {r[group_col]: r["count"] for r in df.groupBy(group_col).count().collect()}
-    cut = {g: test_row_count(n, test_size) for g, n in sizes.items()}
-    small = [g for g, n in sizes.items() if n <= BOUNDARY_BUCKET_ROWS]
-    large = [g for g in sizes if g not in set(small)]
-    parts = []
-    if small:
-        limits = F.create_map(*[x for g in small for x in (F.lit(g), F.lit(cut[g]))])
-        w = Window.partitionBy(group_col).orderBy(md5_order_key(key_text, seed), *tiebreak)
-        parts.append(
-            df.where(F.col(group_col).isin(small))
-            .withColumn(flag, F.row_number().over(w) <= F.element_at(limits, F.col(group_col)))
-        )
-    for g in large:
-        parts.append(hash_split(df.where(F.col(group_col) == F.lit(g)), key_text, tiebreak, test_size, seed, flag))
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    if not (0.0 < float(test_size) < 1.0):
+        raise ValueError(f"test_size must be strictly between 0 and 1, got {test_size}")
+    hashed = df.withColumn("_h", md5_order_key(key_text, seed)).withColumn("_p", F.substring("_h", 1, GROUP_PREFIX))
+    counts = hashed.groupBy(F.col(group_col).alias("_g"), "_p").agg(F.count(F.lit(1)).alias("_n"))
+    upto = F.sum("_n").over(Window.partitionBy("_g").orderBy("_p"))
+    n_test = F.ceil(F.lit(float(test_size)) * F.sum("_n").over(Window.partitionBy("_g")).cast("double"))
+    running = counts.select("_g", "_p", (upto - F.col("_n")).alias("_before"), upto.alias("_upto"), n_test.alias("_test"))
+    cuts = running.where("_before < _test AND _test <= _upto").select("_g", F.col("_p").alias("_cut"), (F.col("_test") - F.col("_before")).alias("_rank"))
+    dealt = hashed.join(cuts, F.col(group_col).eqNullSafe(F.col("_g")))
+    sure = dealt.where("_p != _cut").withColumn(flag, F.col("_p") < F.col("_cut"))
+    order = Window.partitionBy("_g", "_p").orderBy("_h", *tiebreak)
+    edge = dealt.where("_p = _cut").withColumn(flag, F.row_number().over(order) <= F.col("_rank"))
+    return sure.unionByName(edge).select(*df.columns, flag)
 
 
 def train_test_split(df: DataFrame, test_size: float = 0.25, seed: int = 42, id_col: str | None = None,

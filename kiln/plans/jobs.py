@@ -28,7 +28,7 @@ from kiln.operators import metrics, saved_models
 from kiln.operators.features import is_numeric
 from kiln.operators.mllib_gbt import GbtModel, fit_gbt
 from kiln.operators.newton import NewtonModel, fit_newton
-from kiln.operators.split import train_test_split
+from kiln.operators.split import grouped_hash_split, train_test_split
 from kiln.session import checkpoint_root
 from kiln.sources import split_folders, uploads
 from kiln.sources.tables import RAW_LABEL
@@ -235,6 +235,7 @@ def run_pipeline(spark: SparkSession, root: str, folder: str, out_dir: str, sett
     uploads are not read again if both are), a partly written one is written anew.
     """
     base = out_dir.rstrip("/")
+    saved_models.require_free(spark, _model_path(f"{base}/model"), overwrite)  # before anything is replaced
     train_dir, test_dir = f"{base}/train", f"{base}/test"
     if not resume or not all(split_folders.folder_complete(spark, path) for path in (train_dir, test_dir)):
         prepare_step(spark, root, folder, train_dir, test_dir, f"{base}/quarantine", settings, resume)
@@ -291,8 +292,7 @@ def train_every_folder(spark: SparkSession, root: str, model_dir: str, settings:
         train = usable.where(~F.col("is_test")).persist(StorageLevel.MEMORY_AND_DISK)
         model = fit_newton(train, features, UPLOAD_LABEL, settings.n_estimators, settings.learning_rate,
                            settings.max_depth, group_col="folder")
-        model.node_table(spark).write.mode("overwrite").partitionBy("folder").parquet(
-            f"{model_dir.rstrip('/')}/trained_models")
+        model.save_groups(spark, f"{model_dir.rstrip('/')}/trained_models")
         train.unpersist()
         test = usable.where(F.col("is_test"))
         scored = test.select("folder", F.col(UPLOAD_LABEL).alias("label"), model.margin().alias("m")).select(
@@ -309,12 +309,53 @@ def train_every_folder(spark: SparkSession, root: str, model_dir: str, settings:
 
 def _split_each_folder(rows: DataFrame, settings: Settings) -> DataFrame:
     """Exact split of every folder on its own, by its id column."""
-    from kiln.operators.split import grouped_hash_split
-
     return grouped_hash_split(rows, "folder", F.col(UPLOAD_ID).cast("string"), [F.col(UPLOAD_ID)],
                               settings.test_train_ratio, settings.seed)
 
 
+def train_on_all_folders(spark: SparkSession, root: str, out_dir: str, settings: Settings = Settings(), overwrite: bool = False) -> PipelineRun:
+    """Pool all upload folders, train one model and report how it does on each folder's test rows.
+
+    Rows of folders that lack the id, the label or a feature ('missing_column') and rows
+    with an empty field ('empty_field') are listed in ``<out_dir>/set_aside``, malformed lines
+    in ``<out_dir>/quarantine``. Every folder's other rows are split exactly and alone; the train
+    sides together and the test sides together are stored as two split folders. The report
+    has a row for each folder: ``rows`` read, ``usable`` ones, ``test_rows``,
+    ``test_positives`` and ``correct`` predictions.
+    """
+    base = out_dir.rstrip("/")
+    saved_models.require_free(spark, _model_path(f"{base}/model"), overwrite)
+    checkpoint_root(spark)
+    lines = uploads.read_lines(spark, root).checkpoint()
+    parsed = uploads.parse_lines(lines)
+    uploads.line_errors(parsed).write.mode("overwrite").partitionBy("folder").parquet(f"{base}/quarantine")
+    needed = [name for name, _ in uploads.TYPED_COLUMNS]
+    features = [c for c in needed if c not in (UPLOAD_ID, UPLOAD_LABEL)]
+    name = F.regexp_replace(F.lower(F.trim("name")), r"\s+", "_")
+    layouts = uploads.folder_layouts(lines).groupBy("folder").agg(F.count_distinct(F.when(name.isin(needed), name)).alias("columns"))
+    empty = F.exists(F.array(*[F.col(c).isNull() for c in needed]), lambda is_null: is_null)
+    reason = F.when(F.coalesce("columns", F.lit(0)) < len(needed), "missing_column").when(empty, "empty_field")
+    rows = uploads.typed_rows(parsed).join(layouts, "folder", "left").withColumn("reason", reason).drop("columns").checkpoint()
+    rows.where("reason IS NOT NULL").select(*uploads.LINE_KEY, UPLOAD_ID, "reason").write.mode("overwrite").parquet(f"{base}/set_aside")
+
+    split = _split_each_folder(rows.where("reason IS NULL"), settings).checkpoint()
+    train_dir, test_dir = f"{base}/train", f"{base}/test"
+    write_sides(split.select(UPLOAD_ID, *features, UPLOAD_LABEL, "is_test"), train_dir, test_dir, UPLOAD_ID, {UPLOAD_LABEL: RAW_LABEL})
+    train = split.where(~F.col("is_test"))
+    check_trainable(train, features, UPLOAD_LABEL)
+    model = fit_gbt(train, features, UPLOAD_LABEL, settings.n_estimators, settings.learning_rate, settings.max_depth, settings.max_bins, settings.seed)
+    model.save(spark, _model_path(f"{base}/model"), overwrite=overwrite)
+
+    label = F.col(UPLOAD_LABEL)
+    scored = model.predict(split.where("is_test"), ["folder", UPLOAD_LABEL]).groupBy("folder").agg(
+        F.count("*").alias("test_rows"), F.count_if(label == 1).alias("test_positives"), F.count_if(label == F.col("prediction")).alias("correct"))
+    read = rows.groupBy("folder").agg(F.count("*").alias("rows"), F.count_if(F.col("reason").isNull()).alias("usable"))
+    numbers = ["rows", "usable", "test_rows", "test_positives", "correct"]
+    report = layouts.select("folder").join(read, "folder", "left").join(scored, "folder", "left").select(
+        "folder", *[F.coalesce(c, F.lit(0)).cast("bigint").alias(c) for c in numbers])
+    return PipelineRun(train_dir, test_dir, report)
+
+
 def split_every_folder(spark: SparkSession, root: str, settings: Settings = Settings()) -> DataFrame:
     """Per folder: rows, test rows, train rows, test positives and test id sum."""
     rows, _ = uploads.read_upload_folders(spark, root)

@@ -3,8 +3,10 @@ import os
 import pytest
 
 from kiln.operators.mllib_gbt import GbtModel
+from kiln.operators.newton import NewtonModel
 from kiln.plans import jobs
 from kiln.sources import split_folders
+from kiln.sources.tables import ACCOUNT_FEATURES
 
 FEW_TREES = jobs.Settings(n_estimators=3)
 LABEL = "default payment next month"
@@ -75,3 +77,60 @@ def test_reloaded_model_scores_alike_and_needs_every_feature(spark, tmp_path):
         loaded.predict(rows.drop("z"), ["id"])
     with pytest.raises(FileNotFoundError):
         GbtModel.load(spark, str(tmp_path / "none"))
+
+
+HEADER = ",".join(["ID", *(c.upper() for c in ACCOUNT_FEATURES), LABEL])
+
+
+@pytest.fixture()
+def many_folders(tmp_path):
+    # made-up upload folders: two whole ones, one of a single row, one of a single class, one without most features
+    def row(i, label=None):
+        return ",".join(map(str, [i, i * 10, *[(i * k) % 7 for k in range(1, len(ACCOUNT_FEATURES))], int(i % 40 < 12) if label is None else label]))
+
+    folders = {
+        "bank/a": [row(i) for i in range(1, 81)] + ["81,free text, with, commas,0", row(82).replace(",820,", ",,")],
+        "bank/b": [row(i) for i in range(1, 42)],
+        "bank/one": [row(1)],
+        "bank/same": [row(i, 0) for i in range(1, 20)],
+    }
+    for name, lines in folders.items():
+        folder = tmp_path / "root" / name
+        folder.mkdir(parents=True)
+        (folder / "data.csv").write_text("\n".join([",X1,Y", HEADER, *lines]) + "\n")
+    small = tmp_path / "root" / "bank" / "small"
+    small.mkdir()
+    (small / "data.csv").write_text(f",X1,Y\nID,LIMIT_BAL,{LABEL}\n1,10,0\n2,20,1\n")
+    return str(tmp_path / "root")
+
+
+def test_one_model_for_all_folders(spark, many_folders, tmp_path):
+    out = str(tmp_path / "all")
+    run = jobs.train_on_all_folders(spark, many_folders, out, FEW_TREES)
+    found = {r.folder: r for r in run.report.collect()}
+    sizes = {f: (r.rows, r.usable, r.test_rows) for f, r in found.items()}
+    assert sizes == {"bank/a": (81, 80, 20), "bank/b": (41, 41, 11), "bank/one": (1, 1, 1), "bank/same": (19, 19, 5), "bank/small": (2, 0, 0)}
+    assert all(r.correct <= r.test_rows and r.test_positives <= r.test_rows for r in found.values())
+    assert (len(stored(spark, run.train_dir)), len(stored(spark, run.test_dir))) == (104, 37)
+    aside = {(r.folder, r.reason): r["count"] for r in spark.read.parquet(f"{out}/set_aside").groupBy("folder", "reason").count().collect()}
+    assert aside == {("bank/a", "empty_field"): 1, ("bank/small", "missing_column"): 2}
+    assert spark.read.parquet(f"{out}/quarantine").count() == 1
+    assert jobs.load_saved_model(spark, f"{out}/model").features == ACCOUNT_FEATURES
+
+
+def test_every_folder_trains_or_is_listed(spark, many_folders, tmp_path):
+    report = jobs.train_every_folder(spark, many_folders, str(tmp_path / "each"), FEW_TREES).collect()
+    status = {r.folder: r.status for r in report}
+    assert status == {"bank/a": "failed", "bank/b": "ok", "bank/one": "failed", "bank/same": "failed", "bank/small": "failed"}
+    assert all(r.reason for r in report if r.status == "failed")
+    model = NewtonModel.load(spark, str(tmp_path / "each" / "trained_models" / "bank" / "b"))
+    assert model.n_trees() == 3 and model.group_col is None
+
+
+def test_a_saved_model_stops_a_new_run_before_it_writes(spark, upload_root, tmp_path):
+    out = tmp_path / "run"
+    jobs.run_pipeline(spark, upload_root, "bank/a", str(out), FEW_TREES)
+    before = sorted(os.listdir(out / "train"))
+    with pytest.raises(FileExistsError):
+        jobs.run_pipeline(spark, upload_root, "bank/a", str(out), FEW_TREES)
+    assert sorted(os.listdir(out / "train")) == before
