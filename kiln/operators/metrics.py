@@ -164,17 +164,19 @@ def confusion_matrix(scored: DataFrame, *, by: Sequence[str] = (), label: str =
 
 
 def score_counts(scored: DataFrame, by: Sequence[str] = (), label: str = "label",
-                 probability: str = "probability") -> DataFrame:
-    """Label-1 (``pos``) and label-0 (``neg``) rows per group and distinct score."""
+                 probability: str = "probability", weight: str | None = None) -> DataFrame:
+    """Label-1 (``pos``) and label-0 (``neg``) rows per group and distinct score (or their ``weight``)."""
+    n = F.lit(1) if weight is None else F.col(weight)
     return scored.groupBy(*by, F.col(probability).alias("score")).agg(
-        F.sum(F.when(F.col(label) == 1, 1).otherwise(0)).cast("bigint").alias("pos"),
-        F.sum(F.when(F.col(label) == 0, 1).otherwise(0)).cast("bigint").alias("neg"),
+        F.sum(F.when(F.col(label) == 1, n).otherwise(0)).cast("bigint").alias("pos"),
+        F.sum(F.when(F.col(label) == 0, n).otherwise(0)).cast("bigint").alias("neg"),
     )
 
 
-def _score_points(scored: DataFrame, by: Sequence[str], label: str, probability: str) -> DataFrame:
+def _score_points(scored: DataFrame, by: Sequence[str], label: str, probability: str,
+                  weight: str | None = None) -> DataFrame:
     """Per group and distinct score t: tp, fp (rows with score >= t) and totals."""
-    counts = _cut(score_counts(scored, by, label, probability))
+    counts = _cut(score_counts(scored, by, label, probability, weight))
     run = running_totals(counts, by, "score", ["pos", "neg"])
     return run.select(
         *by, "score", "pos", "neg",
@@ -236,9 +238,9 @@ def roc_curve_binned(scored: DataFrame, *, by: Sequence[str] = (), label: str =
 
 @_grouped
 def roc_auc(scored: DataFrame, *, by: Sequence[str] = (), label: str = "label",
-            probability: str = "probability") -> DataFrame:
+            probability: str = "probability", weight: str | None = None) -> DataFrame:
     """Exact ROC AUC per group (ties count one half); null without both labels."""
-    pts = _score_points(scored, by, label, probability)
+    pts = _score_points(scored, by, label, probability, weight)
     agg = pts.groupBy(*by).agg(
         F.sum(F.col("pos") * (F.col("neg_below") + F.col("neg") * 0.5)).alias("_w"),
         F.first("all_pos").alias("_p"), F.first("all_neg").alias("_n"),
@@ -275,15 +277,20 @@ def roc_auc_histogram(scored: DataFrame, *, by: Sequence[str] = (), label: str =
 @_grouped
 def fit_metrics(scored: DataFrame, *, by: Sequence[str] = (), label: str = "label", prediction: str = "prediction",
                 probability: str = "probability") -> DataFrame:
-    """Per group: rows, accuracy, weighted precision, recall and f1, log loss, ROC AUC."""
+    """Per group: rows, accuracy, weighted precision, recall and f1, log loss, ROC AUC.
+
+    The rows are read once, to count them by group, label, prediction and score.
+    """
     by = list(by)
-    report = classification_report(scored, by=by, label=label, prediction=prediction)
+    counts = _cut(scored.groupBy(*by, F.col(label).alias("label"), F.col(prediction).alias("prediction"),
+                                 F.col(probability).alias("probability")).agg(F.count(F.lit(1)).alias("_rows")))
+    report = classification_report(counts, by=by, weight="_rows")
     weighted = report.where(F.col("row") == "weighted avg").select(*by, "precision", "recall", "f1")
     acc = report.where(F.col("row") == "accuracy").select(*by, F.col("support").alias("rows"),
                                                            F.col("f1").alias("accuracy"))
-    loss_expr = F.avg(clipped_log_loss(F.col(label), F.col(probability))).alias("log_loss")
-    loss = scored.groupBy(*by).agg(loss_expr)
-    auc = roc_auc(scored, by=by, label=label, probability=probability)
+    loss_expr = F.sum(F.col("_rows") * clipped_log_loss(F.col("label"), F.col("probability"))) / F.sum("_rows")
+    loss = counts.groupBy(*by).agg(loss_expr.alias("log_loss"))
+    auc = roc_auc(counts, by=by, weight="_rows")
     out = acc.join(weighted, by).join(loss, by).join(auc, by)
     return out.select(*by, "rows", "accuracy", "precision", "recall", "f1", "log_loss", "roc_auc")
 

@@ -292,7 +292,8 @@ def train_every_folder(spark: SparkSession, root: str, model_dir: str, settings:
         train = usable.where(~F.col("is_test")).persist(StorageLevel.MEMORY_AND_DISK)
         model = fit_newton(train, features, UPLOAD_LABEL, settings.n_estimators, settings.learning_rate,
                            settings.max_depth, group_col="folder")
-        model.save_groups(spark, f"{model_dir.rstrip('/')}/trained_models")
+        # all folders' trees in one table: load it and take a folder's model with for_group
+        model.save(spark, f"{model_dir.rstrip('/')}/trained_models", overwrite=True)
         train.unpersist()
         test = usable.where(F.col("is_test"))
         scored = test.select("folder", F.col(UPLOAD_LABEL).alias("label"), model.margin().alias("m")).select(

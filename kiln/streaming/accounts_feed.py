@@ -10,6 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from kiln.operators.mllib_gbt import GbtModel
 from kiln.plans import account_jobs, jobs
@@ -20,8 +21,17 @@ from kiln.streaming.sinks import read_batches, run_available, write_batch
 DUPLICATE_HORIZON = "6 days"
 
 
-def score_stream(spark: SparkSession, feed: DataFrame, model: GbtModel, out: str, checkpoint: str) -> None:
-    deduped = feed.withWatermark("received_at", DUPLICATE_HORIZON).dropDuplicates(["account_id", "received_at"])
+def score_stream(spark: SparkSession, feed: DataFrame, model: GbtModel, out: str, checkpoint: str, remember_all: bool = False) -> None:
+    """Score what is in ``feed`` and was not taken by an earlier run with the same checkpoint.
+
+    Copies are dropped if they arrive within ``DUPLICATE_HORIZON``. With ``remember_all`` every
+    account that was ever seen is remembered instead: copies may arrive at any time, no row
+    counts as late, and the state holds one id for each account.
+    """
+    if remember_all:
+        deduped = feed.dropDuplicates(["account_id"])
+    else:
+        deduped = feed.withWatermark("received_at", DUPLICATE_HORIZON).dropDuplicates(["account_id", "received_at"])
     features = model.features
     nulls = F.array_compact(F.array(*[F.when(F.col(c).isNull(), F.lit(c)) for c in features]))
     marked = deduped.withColumn("null_columns", nulls)
@@ -44,6 +54,23 @@ def read_scores(spark: SparkSession, out: str) -> DataFrame:
         "batch")
 
 
+def read_status(spark: SparkSession, out: str) -> DataFrame:
+    """One row for each account: scored, or quarantined with the names of its null features."""
+    scored = read_scores(spark, out).select(
+        "account_id", F.lit("scored").alias("status"), F.lit(None).cast("string").alias("null_features"), "probability", "prediction")
+    held = read_batches(spark, f"{out}/quarantine", "account_id bigint, null_columns array<string>").select(
+        "account_id", F.lit("quarantined").alias("status"), F.array_join("null_columns", ",").alias("null_features"),
+        F.lit(None).cast("double").alias("probability"), F.lit(None).cast("bigint").alias("prediction"))
+    return scored.unionByName(held)
+
+
+def score_landing_files(spark: SparkSession, landing: str, schema: StructType, model: GbtModel, out: str, checkpoint: str) -> DataFrame:
+    """Score the Parquet files that landed since the last run, one after another; the status of all accounts so far."""
+    feed = spark.readStream.schema(schema).option("maxFilesPerTrigger", 1).parquet(landing)
+    score_stream(spark, feed, model, out, checkpoint, remember_all=True)
+    return read_status(spark, out)
+
+
 def stream_score_new_accounts(spark: SparkSession, folder: str) -> DataFrame:
     """Scores of the distinct new accounts, computed as a stream; the final table."""
     schema = load_table(spark, folder, "new_accounts").schema

@@ -3,8 +3,11 @@ import os
 
 from pyspark.sql import functions as F
 
+import pytest
+
 from kiln.operators import metrics
-from kiln.streaming import scores_feed
+from kiln.operators.mllib_gbt import fit_gbt
+from kiln.streaming import accounts_feed, scores_feed
 from tests.conftest import rows_of
 
 
@@ -49,3 +52,28 @@ def test_score_feed_restarts_without_duplicates(spark, tmp_path):
     batch = rows_of(metrics.classification_report(
         metrics.dedupe_scored(landed), by=["run_id"]))
     assert streamed == batch
+
+
+@pytest.fixture(scope="module")
+def applicants(spark):
+    # made-up applicants: every fifth is repeated at the end, every seventh lacks a feature, one arrives weeks late
+    t = dt.datetime(2026, 3, 1)
+    rows = [(i, t, t + dt.timedelta(hours=i, days=60 * (i == 20)), float(i % 10), None if i % 7 == 0 else i) for i in range(40)]
+    model = fit_gbt(spark.createDataFrame([(float(i % 10), i, int(i % 10 > 5)) for i in range(60)], "x double, z bigint, y int"), ["x", "z"], "y", 2)
+    return rows + rows[::5], model
+
+
+@pytest.mark.parametrize("cuts", [[48], [10, 20, 30, 48], [1, 2, 45, 48]])
+def test_each_account_has_one_status_however_files_are_cut(spark, applicants, tmp_path, cuts):
+    rows, model = applicants
+    landing, out, checkpoint = (f"{tmp_path}/{name}" for name in ("landing", "out", "checkpoint"))
+    schema = "account_id bigint, submitted_at timestamp, received_at timestamp, x double, z bigint"
+    whole = spark.createDataFrame(rows, schema)
+    for start, end in zip([0, *cuts], cuts):
+        spark.createDataFrame(rows[start:end], schema).coalesce(1).write.mode("append").parquet(landing)
+        status = accounts_feed.score_landing_files(spark, landing, whole.schema, model, out, checkpoint)
+    found = {r.account_id: r for r in status.collect()}
+    assert status.count() == len(found) == 40
+    assert {i: r.null_features for i, r in found.items() if r.status == "quarantined"} == {i: "z" for i in range(0, 40, 7)}
+    want = {r.account_id: r.probability for r in model.predict(whole.where("z is not null"), ["account_id"]).collect()}
+    assert {i: r.probability for i, r in found.items() if r.status == "scored"} == want

@@ -123,7 +123,7 @@ def test_every_folder_trains_or_is_listed(spark, many_folders, tmp_path):
     status = {r.folder: r.status for r in report}
     assert status == {"bank/a": "failed", "bank/b": "ok", "bank/one": "failed", "bank/same": "failed", "bank/small": "failed"}
     assert all(r.reason for r in report if r.status == "failed")
-    model = NewtonModel.load(spark, str(tmp_path / "each" / "trained_models" / "bank" / "b"))
+    model = NewtonModel.load(spark, str(tmp_path / "each" / "trained_models")).for_group("bank/b")
     assert model.n_trees() == 3 and model.group_col is None
 
 
