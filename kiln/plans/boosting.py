@@ -108,7 +108,7 @@ def feature_quantile_bins(spark: SparkSession, folder: str) -> DataFrame:
     features = account_features(spark, folder)
     train = training_side(spark, folder).persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        edges = binning.quantile_edges(train, features, binning.MAX_BINS)
+        edges = binning.placed_edges(train, features, binning.MAX_BINS)
     finally:
         train.unpersist()
     return binning.edges_table(spark, edges, features)
