@@ -13,4 +13,7 @@ that applies it to the ``documents`` or ``embeddings`` table of a folder:
 - ``simhash``: near-duplicate documents by SimHash distance.
 - ``packing``: packing of token sequences into fixed windows.
 - ``passages``: long passages that several documents share.
+- ``prefix_trie``: the trie of the turns with which conversations begin.
+- ``collocations``: phrases whose words attract each other, by language.
+- ``language_model``: log probabilities of texts by an n-gram model of the corpus.
 """
