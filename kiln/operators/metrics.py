@@ -20,8 +20,11 @@ from kiln.functions.columns import clipped_log_loss, safe_div
 from kiln.operators.running import running_totals
 from kiln.session import checkpoint_root
 
-# Buckets of the cheap AUC histogram; scores in [0, 1] fall into equal-width bins.
-AUC_HISTOGRAM_BINS = 4096
+# An approximate AUC compares this many quantiles of each label's scores (a multiple of all
+# numbers up to ten, so that very small groups are exact); their ranks are off by at most one
+# part in AUC_RANK_ACCURACY.
+AUC_QUANTILES = 2520
+AUC_RANK_ACCURACY = 10_000
 
 
 def _grouped(fn):
@@ -250,28 +253,27 @@ def roc_auc(scored: DataFrame, *, by: Sequence[str] = (), label: str = "label",
 
 
 @_grouped
-def roc_auc_histogram(scored: DataFrame, *, by: Sequence[str] = (), label: str = "label",
-                      probability: str = "probability", bins: int = AUC_HISTOGRAM_BINS) -> DataFrame:
-    """Approximate ROC AUC per group from an equal-width histogram of scores in [0, 1].
+def roc_auc_approx(scored: DataFrame, *, by: Sequence[str] = (), label: str = "label",
+                   probability: str = "probability") -> DataFrame:
+    """Approximate ROC AUC per group from one quantile sketch for each label.
 
-    Rows in one bin count as ties. The histogram has at most ``bins`` rows per
-    group, so the only pass over the rows is one aggregation. Groups lacking
+    The exact AUC is taken over ``AUC_QUANTILES`` quantiles of either label's scores, at
+    even ranks. The sketches bound the error in ranks, so it does not depend on how the
+    scores are spread. The only pass over the rows is one aggregation. Groups lacking
     either label give no row.
     """
     by = list(by)
-    b = F.least(F.greatest(F.floor(F.col(probability) * bins), F.lit(0)), F.lit(bins - 1))
-    hist = scored.groupBy(*by, b.alias("_b")).agg(
-        F.sum(F.when(F.col(label) == 1, 1).otherwise(0)).alias("pos"),
-        F.sum(F.when(F.col(label) == 0, 1).otherwise(0)).alias("neg"),
-        F.count(F.lit(1)).alias("rows"),
-    )
-    w = Window.partitionBy(*by).orderBy("_b")
-    below = F.coalesce(F.sum("neg").over(w.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
-    cum = hist.select(*by, "pos", "neg", "rows", (F.col("pos") * (below + F.col("neg") * 0.5)).alias("_w"))
-    agg = cum.groupBy(*by).agg(F.sum("rows").cast("bigint").alias("rows"), F.sum("_w").alias("_w"),
-                               F.sum("pos").alias("_p"), F.sum("neg").alias("_n"))
-    return agg.where((F.col("_p") > 0) & (F.col("_n") > 0)).select(
-        *by, "rows", (F.col("_w") / (F.col("_p") * F.col("_n"))).alias("roc_auc"))
+    levels = [(i + 0.5) / AUC_QUANTILES for i in range(AUC_QUANTILES)]
+
+    def quantiles(value: int) -> F.Column:
+        scores = F.percentile_approx(F.when(F.col(label) == value, F.col(probability)), levels, AUC_RANK_ACCURACY)
+        return F.struct(F.lit(value).alias("label"), scores.alias("scores"))
+
+    sketches = _cut(scored.groupBy(*by).agg(
+        F.count(F.lit(1)).alias("rows"), F.array(quantiles(0), quantiles(1)).alias("_labels")))
+    points = sketches.select(*by, F.inline("_labels")).select(*by, "label", F.explode("scores").alias("probability"))
+    auc = roc_auc(points, by=by).where(F.col("roc_auc").isNotNull())
+    return sketches.select(*by, "rows").join(auc, by)
 
 
 @_grouped

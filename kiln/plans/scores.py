@@ -60,8 +60,8 @@ def roc_curve_binned_by_run(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def roc_auc_approx_by_run(spark: SparkSession, folder: str) -> DataFrame:
-    """Histogram AUC per run: one aggregation, no ranking of rows."""
-    return metrics.roc_auc_histogram(scored_rows(spark, folder), by=RUN)
+    """AUC per run from quantile sketches: one aggregation, no ranking of rows."""
+    return metrics.roc_auc_approx(scored_rows(spark, folder), by=RUN)
 
 
 def daily_confusion_counts(spark: SparkSession, folder: str) -> DataFrame:
