@@ -28,8 +28,8 @@ BATCHES = 4
 RUNS_PER_LEVEL = 2
 #: White space removed at both ends of a line.
 BLANKS = b"\x20\x09\x0a\x0b\x0c\x0d"
-#: Bytes of text that a task gathers before it hands them on.
-BATCH_BYTES = 32 << 20
+#: A line in more than one of this many rows of lines is common; there are at most as many common lines.
+COMMON_LINES = 1_000
 
 
 def line_key(line: bytes, min_chars: int) -> bytes | None:
@@ -41,7 +41,7 @@ def line_key(line: bytes, min_chars: int) -> bytes | None:
 
 
 class LineRuns:
-    """Levelled runs of ``key``, ``keeper`` (null if an older run has it) and ``n_docs``."""
+    """Levelled runs of ``key``, ``keeper`` (null if an older run has it), ``n_docs`` and ``n_rows``."""
 
     def __init__(self, runs_per_level: int = RUNS_PER_LEVEL):
         self.runs_per_level = runs_per_level
@@ -52,13 +52,15 @@ class LineRuns:
 
     def add(self, batch: DataFrame) -> None:
         """Add a batch of ``key`` and ``doc``, whose documents are all smaller than those before."""
-        counted = batch.groupBy("key").agg(F.max("doc").alias("keeper"), F.count_distinct("doc").alias("n_docs"))
+        counted = batch.groupBy("key").agg(
+            F.max("doc").alias("keeper"), F.count_distinct("doc").alias("n_docs"), F.count("doc").alias("n_rows")
+        )
         if runs := self._all():
             counted = stored(counted, "line-batch")
             known = reduce(DataFrame.union, [r.where("keeper is not null").select("key") for r in runs])
             new = counted.join(known, "key", "left_anti")
             repeated = counted.join(known, "key", "left_semi").withColumn("keeper", F.lit(None).cast("long"))
-            counted = new.union(repeated)
+            counted = new.unionByName(repeated)
         self._store(counted, 0)
 
     def _store(self, run: DataFrame, level: int) -> None:
@@ -71,30 +73,33 @@ class LineRuns:
 
     @staticmethod
     def _merged(runs: list[DataFrame]) -> DataFrame:
-        return reduce(DataFrame.union, runs).groupBy("key").agg(F.max("keeper").alias("keeper"), F.sum("n_docs").alias("n_docs"))
+        return reduce(DataFrame.unionByName, runs).groupBy("key").agg(
+            F.max("keeper").alias("keeper"), F.sum("n_docs").alias("n_docs"), F.sum("n_rows").alias("n_rows")
+        )
 
     def compacted(self) -> DataFrame:
-        """All runs as one: every key with its keeper and its number of documents."""
+        """All runs as one: every key with its keeper and its numbers of documents and rows."""
         return self._merged(self._all())
 
 
 def _line_keys(docs: DataFrame, min_chars: int) -> DataFrame:
-    """``doc`` and ``key`` of every distinct line of every document that is long enough."""
+    """``doc``, ``copy`` and ``key`` of every distinct line of every row that is long enough."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            docs, keys = [], []
-            for doc, text in zip(batch.column(0).to_pylist(), batch.column(1)):
+            rows, keys = [], []
+            for row, text in enumerate(batch.column(2)):
                 found = {line_key(line, min_chars) for line in text.as_buffer().to_pybytes().split(b"\n")} - {None}
                 keys.extend(found)
-                docs.extend([doc] * len(found))
-            yield pa.RecordBatch.from_arrays([pa.array(docs, pa.int64()), pa.array(keys, pa.binary())], names=["doc", "key"])
+                rows.extend([row] * len(found))
+            doc, copy = (batch.column(i).take(pa.array(rows, pa.int64())) for i in (0, 1))
+            yield pa.RecordBatch.from_arrays([doc, copy, pa.array(keys, pa.binary())], names=["doc", "copy", "key"])
 
-    return docs.select("doc", "text").mapInArrow(run, "doc bigint, key binary")
+    return docs.select("doc", "copy", "text").mapInArrow(run, "doc bigint, copy bigint, key binary")
 
 
 def repeated_lines(keys: DataFrame, min_docs: int = MIN_DOCUMENTS, batches: int = BATCHES) -> DataFrame:
-    """``key`` and ``keeper`` of the lines that at least ``min_docs`` documents hold."""
+    """``key``, ``keeper`` and ``n_rows`` of the lines that at least ``min_docs`` documents hold."""
     shares = [i / batches for i in range(1, batches)]
     edges = sorted(set(keys.approxQuantile("doc", shares, 0.05)), reverse=True) if shares else []
     bounds = [None, *map(int, edges), None]
@@ -102,7 +107,19 @@ def repeated_lines(keys: DataFrame, min_docs: int = MIN_DOCUMENTS, batches: int
     for above, below in zip(bounds[1:], bounds):
         batch = keys if above is None else keys.where(F.col("doc") >= above)
         runs.add(batch if below is None else batch.where(F.col("doc") < below))
-    return runs.compacted().where(F.col("n_docs") >= min_docs).select("key", "keeper")
+    return runs.compacted().where(F.col("n_docs") >= min_docs).select("key", "keeper", "n_rows")
+
+
+def _lines_to_drop(keys: DataFrame, repeated: DataFrame) -> DataFrame:
+    """The rows of ``keys`` whose line another document keeps.
+
+    The common lines, whose number is bounded, are looked up where their rows lie;
+    only the rows of other lines move to meet ``repeated``.
+    """
+    common = F.col("n_rows") > keys.count() / COMMON_LINES
+    few, many = F.broadcast(repeated.where(common)), repeated.where(~common)
+    found = keys.join(few, "key").unionByName(keys.join(few, "key", "left_anti").join(many, "key"))
+    return found.where("doc != keeper").select("doc", "copy", "key")
 
 
 def drop_repeated_lines(
@@ -126,17 +143,17 @@ def drop_repeated_lines(
     """
     docs = docs.drop(lines_col, dropped_col)
     doc = unused_name(docs.columns, "doc")
-    drop = unused_name([*docs.columns, doc], "drop_keys")
+    copy = unused_name([*docs.columns, doc], "copy")
+    drop = unused_name([*docs.columns, doc, copy], "drop_keys")
     ids = F.coalesce(F.col(id_col).cast("long"), F.lit(-(1 << 63)))
-    keyed = docs.select(ids.alias("doc"), F.coalesce(text_col, F.lit("")).alias("text"))
+    # rows that share an id, null above all, have a list of lines to drop for each different text
+    texts = F.xxhash64(text_col)
+    keyed = docs.select(ids.alias("doc"), texts.alias("copy"), F.coalesce(text_col, F.lit("")).alias("text"))
     keys = stored(_line_keys(keyed, min_chars), "line-keys")
-    drops = (
-        keys.join(repeated_lines(keys, min_docs), "key")
-        .where("doc != keeper")
-        .groupBy("doc")
-        .agg(F.collect_set("key").alias("keys"))
-    )
-    joined = docs.withColumn(doc, ids).join(stored(drops, "line-drops").toDF(doc, drop), doc, "left").drop(doc)
+    gone = _lines_to_drop(keys, stored(repeated_lines(keys, min_docs), "repeated-lines"))
+    drops = stored(gone.groupBy("doc", "copy").agg(F.collect_set("key").alias("keys")), "line-drops")
+    row = [doc, copy]
+    joined = docs.withColumns({doc: ids, copy: texts}).join(drops.toDF(*row, drop), row, "left").drop(*row)
     position = docs.columns.index(text_col)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

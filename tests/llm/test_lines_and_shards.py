@@ -70,3 +70,15 @@ def test_shards_are_contiguous_and_balanced(spark, odd_docs, odd_texts, no_docs)
     assert sharding.equal_byte_shards(no_docs).count() == 0
     again = sharding.equal_byte_shards(make_docs(spark, [(None, "a"), (None, None), (5, "b"), (5, "b")]), 2).collect()
     assert sorted((r.shard, r.slot) for r in again) == [(0, 0), (0, 1), (1, 0), (1, 1)]
+
+
+def test_common_lines_and_rows_without_an_id(spark):
+    everywhere, often = "This line stands in every document", "This line stands in every third document"
+    texts = [(None if i % 3 == 0 else i, f"{everywhere}\nline {i} of its own, which is long\n{often if i % 3 == 1 else i}") for i in range(1, 301)]
+    texts += [(None, everywhere)] * 40
+    rows = line_dedup.drop_repeated_lines(make_docs(spark, texts).repartition(4)).collect()
+    assert len(rows) == len(texts)
+    for r in rows:
+        assert (everywhere in r.text) == (r.doc_id == 299)
+        assert (often in r.text) == (r.doc_id == 298)
+        assert r.n_lines == 1 or "of its own" in r.text
