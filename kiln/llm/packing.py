@@ -4,8 +4,8 @@ Every task packs the documents of its own partition, online and in order, with
 the sum-of-squares rule: a document goes into the open window whose new fill
 level leaves the smallest sum of squared counts of partially filled windows. The
 counts by fill level form one array, so a task holds only its open windows. At
-the end of a partition the emptiest open windows are cut up to fill the others,
-which leaves one padded window per partition at most.
+the end of a partition, and whenever too many windows are open, the emptiest are
+cut up to fill the others. This leaves one padded window per partition at most.
 """
 
 from __future__ import annotations
@@ -27,6 +27,8 @@ WINDOW_TOKENS = 2048
 SEPARATOR_ID = 1
 #: Sequence ids of one partition start at its index times this number.
 PARTITION_STRIDE = 1 << 40
+#: Windows that a task keeps open; documents of more than half a window never fit together.
+MAX_OPEN_WINDOWS = 4096
 #: Pieces that a task gathers before it hands them on.
 BATCH_PIECES = 4096
 
@@ -37,8 +39,8 @@ Piece = tuple[object, int, np.ndarray, int]
 class SumOfSquaresPacker:
     """Fills windows of ``capacity`` tokens; finished windows are returned as lists of pieces."""
 
-    def __init__(self, capacity: int):
-        self.capacity = capacity
+    def __init__(self, capacity: int, max_open: int = MAX_OPEN_WINDOWS):
+        self.capacity, self.max_open, self.n_open = capacity, max_open, 0
         self.counts = np.zeros(capacity + 1, np.int64)  # open windows by fill level
         self.windows: dict[int, list[list[Piece]]] = defaultdict(list)
 
@@ -52,13 +54,24 @@ class SumOfSquaresPacker:
         size = total - whole
         level = self._level_for(size)
         window = self.windows[level].pop() if level else []
-        window.append((doc_id, whole, ids[whole:], total))
+        window.append((doc_id, whole, ids[whole:].copy(), total))  # a view would keep the whole text's ids
         self.counts[level] -= level > 0
+        self.n_open -= level > 0
         if level + size == self.capacity:
             yield window
         else:
-            self.counts[level + size] += 1
-            self.windows[level + size].append(window)
+            self._keep_open(window, level + size)
+        if self.n_open > self.max_open:
+            for window in self.finish():
+                if (level := sum(len(p[2]) for p in window)) == self.capacity:
+                    yield window
+                else:
+                    self._keep_open(window, level)
+
+    def _keep_open(self, window: list[Piece], level: int) -> None:
+        self.counts[level] += 1
+        self.n_open += 1
+        self.windows[level].append(window)
 
     def _level_for(self, size: int) -> int:
         """The open level, or 0 for a new window, whose use gives the smallest sum of squares."""
@@ -72,8 +85,10 @@ class SumOfSquaresPacker:
         return int(fits[best]) if change[best] <= 2 * self.counts[size] + 1 else 0
 
     def finish(self) -> Iterator[list[Piece]]:
-        """Fill the fullest open windows with what the emptiest hold."""
+        """Fill the fullest open windows with what the emptiest hold; only the last may have space left."""
         open_windows = [w for level in sorted(self.windows) for w in self.windows[level]]
+        self.windows.clear()
+        self.counts[:], self.n_open = 0, 0
         first, last = 0, len(open_windows) - 1
         while first <= last:
             window = open_windows[last]

@@ -79,6 +79,23 @@ def test_the_packer_takes_the_level_with_the_smallest_sum_of_squares():
         list(packer.add(i, np.zeros(size)))
 
 
+def test_few_windows_stay_open_when_no_two_documents_fit_together():
+    rng = random.Random(2)
+    packer = packing.SumOfSquaresPacker(2048, max_open=50)
+    sizes = [rng.randint(1100, 2000) for _ in range(1000)]
+    windows = []
+    for i, size in enumerate(sizes):
+        windows += packer.add(i, np.arange(size))
+        assert packer.n_open == packer.counts.sum() == sum(map(len, packer.windows.values())) <= 50
+    windows += packer.finish()
+    assert [sum(len(p[2]) for p in w) for w in windows[:-1]] == [2048] * (len(windows) - 1)
+    parts = defaultdict(list)
+    for doc, start, ids, total in (p for w in windows for p in w):
+        assert total == sizes[doc] and ids[0] == start
+        parts[doc] += ids.tolist()
+    assert all(sorted(parts[i]) == list(range(size)) for i, size in enumerate(sizes))
+
+
 def test_checksums_and_empty_input(spark, no_docs, vocabulary):
     row = packing.packed_sequences(make_docs(spark, [(1, "two words"), (None, None)])).where("doc_id = 1").first()
     assert row.ids_crc32 == zlib.crc32(np.append(vocabulary.encode("two words"), 1).astype("<u4").tobytes())
