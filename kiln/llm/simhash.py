@@ -3,8 +3,8 @@
 Each document gets a 64-bit SimHash of its word shingles. Two fingerprints that
 differ in at most ``d`` bits differ in at most ``d`` of their eight bytes, so at
 least ``8 - d`` bytes agree position by position. An inverted index over
-positional bytes finds the pairs: its keys join one byte less than that minimum,
-taken at positions such that every possible set of agreeing bytes covers a key.
+positional bytes finds the pairs: its keys join that minimum number of bytes, once
+for every choice of their positions, so posting lists stay short in large tables.
 Within a posting list the shared positional bytes of a pair are counted, pairs
 below the guaranteed minimum are dropped and the rest verified by their bits.
 """
@@ -70,15 +70,20 @@ def majority_bits(hashes: np.ndarray, lengths: np.ndarray) -> np.ndarray:
 
 
 def index_positions(matches: int) -> list[tuple[int, ...]]:
-    """Sets of ``matches - 1`` byte positions such that any ``matches`` positions cover one of them."""
-    uncovered = set(combinations(range(8), matches))
-    sets = list(combinations(range(8), matches - 1))
-    chosen = []
-    while uncovered:
-        best = max(sets, key=lambda s: sum(set(s) <= set(u) for u in uncovered))
-        chosen.append(best)
-        uncovered = {u for u in uncovered if not set(best) <= set(u)}
-    return chosen
+    """Every set of ``matches`` byte positions: one list of the index for each."""
+    return list(combinations(range(8), matches))
+
+
+def first_lists(matches: int) -> np.ndarray:
+    """For each set of agreeing bytes, as bits, the first list in which such a pair meets."""
+    number = {positions: i for i, positions in enumerate(index_positions(matches))}
+    agreeing = [tuple(i for i in range(8) if bits >> i & 1) for bits in range(256)]
+    return np.array([number.get(positions[:matches], -1) for positions in agreeing])
+
+
+def _agreeing_bytes(left: np.ndarray, right: np.ndarray) -> np.ndarray:
+    different = left ^ right
+    return sum((((different >> np.uint64(8 * i)) & np.uint64(255)) == 0).astype(np.int64) << i for i in range(8))
 
 
 def _near(left: np.ndarray, right: np.ndarray, distance: int) -> np.ndarray:
@@ -114,6 +119,7 @@ def fingerprint_links(prints: DataFrame, distance: int = MAX_DISTANCE) -> DataFr
         raise ValueError("the index needs two agreeing bytes, so the distance must be 0 to 6")
     masks = [sum(255 << 8 * i for i in positions) for positions in index_positions(8 - distance)]
     signed = [m - (1 << 64) if m >> 63 else m for m in masks]
+    first = first_lists(8 - distance)
     keys = F.array(*[F.col("fingerprint").bitwiseAND(F.lit(m).cast("long")) for m in signed])
     postings = prints.select("fingerprint", F.posexplode(keys).alias("list", "bytes"))
 
@@ -132,6 +138,8 @@ def fingerprint_links(prints: DataFrame, distance: int = MAX_DISTANCE) -> DataFr
                 if not len(left):
                     break
                 left = left[_near(prints[left], prints[left + lag], distance)]
+                # a pair that meets in several lists is linked in the first of them
+                left = left[first[_agreeing_bytes(prints[left], prints[left + lag])] == lists[left]]
                 found.append((prints[left], prints[left + lag]))
             for start, size in zip(starts[sizes > SHORT_LIST], sizes[sizes > SHORT_LIST]):
                 found.extend(_forest(prints[start : start + size], distance))
