@@ -263,17 +263,21 @@ def roc_auc_approx(scored: DataFrame, *, by: Sequence[str] = (), label: str = "l
     either label give no row.
     """
     by = list(by)
-    levels = [(i + 0.5) / AUC_QUANTILES for i in range(AUC_QUANTILES)]
+    # one expression; a list would make a column of every number
+    levels = F.expr(f"array({', '.join(f'{(i + 0.5) / AUC_QUANTILES}D' for i in range(AUC_QUANTILES))})")
 
     def quantiles(value: int) -> F.Column:
         scores = F.percentile_approx(F.when(F.col(label) == value, F.col(probability)), levels, AUC_RANK_ACCURACY)
         return F.struct(F.lit(value).alias("label"), scores.alias("scores"))
 
-    sketches = _cut(scored.groupBy(*by).agg(
-        F.count(F.lit(1)).alias("rows"), F.array(quantiles(0), quantiles(1)).alias("_labels")))
-    points = sketches.select(*by, F.inline("_labels")).select(*by, "label", F.explode("scores").alias("probability"))
-    auc = roc_auc(points, by=by).where(F.col("roc_auc").isNotNull())
-    return sketches.select(*by, "rows").join(auc, by)
+    sketches = scored.groupBy(*by).agg(F.count(F.lit(1)).alias("rows"), F.array(quantiles(0), quantiles(1)).alias("_labels"))
+    points = sketches.select(*by, "rows", F.inline("_labels")).select(*by, "rows", "label", F.explode("scores").alias("_s"))
+    counts = points.groupBy(*by, "rows", "_s").agg(F.sum("label").alias("pos"), F.sum(1 - F.col("label")).alias("neg"))
+    upto = F.sum("neg").over(Window.partitionBy(*by).orderBy("_s"))  # at most 2 * AUC_QUANTILES rows
+    ranked = counts.withColumn("_w", F.col("pos") * (upto - F.col("neg") * 0.5))
+    sums = ranked.groupBy(*by, "rows").agg(F.sum("_w").alias("_w"), F.sum("pos").alias("_p"), F.sum("neg").alias("_n"))
+    return sums.where((F.col("_p") > 0) & (F.col("_n") > 0)).select(
+        *by, "rows", (F.col("_w") / (F.col("_p") * F.col("_n"))).alias("roc_auc"))
 
 
 @_grouped

@@ -66,3 +66,10 @@ def test_split_folder_forms_read_the_same(spark, tmp_path):
     assert info["rows"] == 40 and info["files"] >= 1 and info["header"] == "x,y"
     assert split_folders.folder_complete(spark, parts)
     assert not split_folders.folder_complete(spark, str(lone))
+
+
+def test_many_files_are_read_without_a_broadcast(spark, upload_root, monkeypatch):
+    few = uploads.read_upload_folders(spark, upload_root)[0].collect()
+    monkeypatch.setattr(uploads, "MAX_BROADCAST_FILES", 1)
+    many = uploads.read_upload_folders(spark, upload_root)[0].collect()
+    assert len(few) == 3 and sorted(map(str, few)) == sorted(map(str, many))
