@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 from kiln.functions.columns import utc_day
 from kiln.operators import metrics
 from kiln.session import scratch_path
+from kiln.sources.tables import table_feed
 from kiln.streaming.sinks import latest_per_key, read_batches, run_available, write_batch
 
 SCORE_SCHEMA = ("score_id bigint, run_id bigint, account_id bigint, label bigint, prediction bigint, "
@@ -32,10 +33,7 @@ LATE_HORIZON = "11 days"
 
 def score_feed(spark: SparkSession, folder: str, pattern: str = "account_scores.parquet",
                files_per_batch: int | None = None) -> DataFrame:
-    reader = spark.readStream.schema(SCORE_SCHEMA).option("pathGlobFilter", pattern)
-    if files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    return reader.parquet(folder)
+    return table_feed(spark, folder, pattern, SCORE_SCHEMA, files_per_batch)
 
 
 def ingest_scores(spark: SparkSession, feed: DataFrame, table: str, checkpoint: str) -> None:

@@ -7,6 +7,7 @@ import pytest
 
 from kiln.operators import metrics
 from kiln.operators.mllib_gbt import fit_gbt
+from kiln.plans import scores
 from kiln.streaming import accounts_feed, scores_feed
 from tests.conftest import rows_of
 
@@ -54,6 +55,27 @@ def test_score_feed_restarts_without_duplicates(spark, tmp_path):
     assert streamed == batch
 
 
+@pytest.fixture(scope="module", params=["one file", "folder of files"])
+def score_table(request, spark, tmp_path_factory):
+    """The score feed as ``account_scores.parquet``, which may be a file or a folder."""
+    folder = tmp_path_factory.mktemp("scores")
+    rows = spark.createDataFrame([row for batch in feed_rows() for row in batch], scores_feed.SCORE_SCHEMA)
+    if request.param == "folder of files":
+        rows.repartition(3).write.parquet(f"{folder}/account_scores.parquet")
+    else:
+        rows.coalesce(1).write.parquet(f"{folder}/parts")
+        part = next(f for f in os.listdir(folder / "parts") if f.endswith(".parquet"))
+        os.replace(folder / "parts" / part, folder / "account_scores.parquet")
+    return str(folder)
+
+
+def test_daily_confusion_of_a_stored_table(spark, score_table):
+    assert scores_feed.stream_ingest_scores(spark, score_table).count() == 6
+    daily = scores_feed.stream_daily_confusion(spark, score_table)
+    assert rows_of(daily) == rows_of(scores.daily_confusion_counts(spark, score_table))
+    assert daily.count() == 4
+
+
 @pytest.fixture(scope="module")
 def applicants(spark):
     # made-up applicants: every fifth is repeated at the end, every seventh lacks a feature, one arrives weeks late
