@@ -76,6 +76,11 @@ def test_daily_confusion_of_a_stored_table(spark, score_table):
     assert daily.count() == 4
 
 
+def test_run_report_of_a_stored_table(spark, score_table):
+    report = scores_feed.stream_run_report(spark, score_table)
+    assert rows_of(report) == rows_of(scores.classification_report_by_run(spark, score_table))
+
+
 @pytest.fixture(scope="module")
 def applicants(spark):
     # made-up applicants: every fifth is repeated at the end, every seventh lacks a feature, one arrives weeks late
