@@ -15,7 +15,7 @@ from pyspark.sql.types import StructType
 from kiln.operators.mllib_gbt import GbtModel
 from kiln.plans import account_jobs, jobs
 from kiln.session import scratch_path
-from kiln.sources.tables import load_table
+from kiln.sources.tables import load_table, table_feed
 from kiln.streaming.sinks import read_batches, run_available, write_batch
 
 DUPLICATE_HORIZON = "6 days"
@@ -74,7 +74,7 @@ def score_landing_files(spark: SparkSession, landing: str, schema: StructType, m
 def stream_score_new_accounts(spark: SparkSession, folder: str) -> DataFrame:
     """Scores of the distinct new accounts, computed as a stream; the final table."""
     schema = load_table(spark, folder, "new_accounts").schema
-    feed = spark.readStream.schema(schema).option("pathGlobFilter", "new_accounts.parquet").parquet(folder)
+    feed = table_feed(spark, folder, "new_accounts.parquet", schema)
     base = scratch_path(spark, "new-account-stream")
     account_jobs.train_accounts(spark, folder, f"{base}/model")
     model = jobs.load_saved_model(spark, f"{base}/model")

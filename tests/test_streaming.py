@@ -7,7 +7,7 @@ import pytest
 
 from kiln.operators import metrics
 from kiln.operators.mllib_gbt import fit_gbt
-from kiln.plans import scores
+from kiln.plans import account_jobs, scores
 from kiln.streaming import accounts_feed, scores_feed
 from tests.conftest import rows_of
 
@@ -104,3 +104,12 @@ def test_each_account_has_one_status_however_files_are_cut(spark, applicants, tm
     assert {i: r.null_features for i, r in found.items() if r.status == "quarantined"} == {i: "z" for i in range(0, 40, 7)}
     want = {r.account_id: r.probability for r in model.predict(whole.where("z is not null"), ["account_id"]).collect()}
     assert {i: r.probability for i, r in found.items() if r.status == "scored"} == want
+
+
+def test_new_accounts_stored_as_a_folder_are_scored(spark, applicants, tmp_path, monkeypatch):
+    rows, model = applicants
+    spark.createDataFrame(rows, "account_id bigint, submitted_at timestamp, received_at timestamp, x double, z bigint") \
+        .repartition(3).write.parquet(f"{tmp_path}/new_accounts.parquet")
+    monkeypatch.setattr(account_jobs, "train_accounts", lambda spark, folder, out: model.save(spark, f"{out}/trained_model"))
+    scored = accounts_feed.stream_score_new_accounts(spark, str(tmp_path))
+    assert sorted(r.account_id for r in scored.collect()) == [i for i in range(40) if i % 7]
