@@ -1,7 +1,7 @@
 import numpy as np
 import pytest
 
-from kiln.operators import binning
+from kiln.operators import binning, newton
 from kiln.operators.newton import NewtonModel, fit_newton
 from kiln.plans import accounts, boosting, reference_sql
 from kiln.sources.tables import ACCOUNT_FEATURES, LABEL_COL
@@ -29,6 +29,27 @@ def test_newton_matches_numpy(spark, max_bins):
         assert np.allclose(np.sort(scored), np.sort(margin), atol=1e-9)
 
 
+def test_binned_search_finds_the_exact_thresholds(spark, monkeypatch):
+    rng = np.random.default_rng(5)
+    X = np.stack([rng.normal(size=6000), rng.exponential(size=6000) ** 4, rng.integers(0, 5, 6000)], axis=1)
+    y = (X[:, 0] + X[:, 2] / 4 + rng.normal(size=6000) > 1).astype(float)
+    rows = spark.createDataFrame([(*map(float, x), int(c)) for x, c in zip(X, y)], "a double, b double, c double, y int")
+    monkeypatch.setattr(newton, "EXACT_ROWS", 100)
+    monkeypatch.setattr(newton, "SEARCH_BINS", 16)
+    monkeypatch.setattr(newton, "FEW_ROWS", 20)
+    sent = []
+    search = newton._search
+    monkeypatch.setattr(newton, "_search", lambda *a: sent.append(a[3]) or search(*a))
+    model = fit_newton(rows, ["a", "b", "c"], "y", 3, 0.3, 3, advance_every=2)
+    nodes, _ = brute_fit(X, y, 3, 0.3, 3)
+    mine = sorted((n.tree, n.node, n.feature, n.threshold, n.rows) for n in model.nodes)
+    assert mine == sorted((t, k, None if f is None else "abc"[f], thr, r) for t, k, f, thr, _, r in nodes)
+    values = {(n.tree, n.node): n.value for n in model.nodes if n.value is not None}
+    assert values == pytest.approx({(t, k): v for t, k, _, _, v, _ in nodes if v is not None})
+    # the first search of a tree has no part whose distinct values are all sent
+    assert all(part.edges is not None for part in sent[0]["all"][1].parts)
+
+
 def test_one_class_label_fails(spark):
     df = spark.createDataFrame([(1.0, 0), (2.0, 0), (3.0, 0)], "x double, y bigint")
     with pytest.raises(ValueError, match="two classes"):
