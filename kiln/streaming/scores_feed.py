@@ -79,7 +79,10 @@ def run_report_stream(spark: SparkSession, table: str, out: str, checkpoint: str
     counts = scored.groupBy("run_id", "label", "prediction").agg(F.count(F.lit(1)).alias("n"))
 
     def publish(df: DataFrame, batch_id: int) -> None:
-        report = metrics.classification_report(df, by=["run_id"], weight="n")
+        # The report reads its counts several times, but a batch may update the stream's state only once.
+        path = scratch_path(spark, "run-counts")
+        df.write.parquet(path)
+        report = metrics.classification_report(spark.read.schema(df.schema).parquet(path), by=["run_id"], weight="n")
         report.write.mode("overwrite").parquet(out)
 
     query = (counts.writeStream.outputMode("complete").option("checkpointLocation", checkpoint)

@@ -81,6 +81,15 @@ def test_run_report_of_a_stored_table(spark, score_table):
     assert rows_of(report) == rows_of(scores.classification_report_by_run(spark, score_table))
 
 
+def test_a_report_updates_the_state_of_its_stream_once(spark, tmp_path, monkeypatch):
+    rows = [row for batch in feed_rows() for row in batch[:2]]
+    spark.createDataFrame(rows, scores_feed.SCORE_SCHEMA).write.parquet(f"{tmp_path}/table")
+    files, report = [], metrics.classification_report
+    monkeypatch.setattr(metrics, "classification_report", lambda df, **options: files.append(df.inputFiles()) or report(df, **options))
+    scores_feed.run_report_stream(spark, f"{tmp_path}/table", f"{tmp_path}/report", f"{tmp_path}/checkpoint")
+    assert files and all(files)  # the report reads stored counts, not the stream
+
+
 @pytest.fixture(scope="module")
 def applicants(spark):
     # made-up applicants: every fifth is repeated at the end, every seventh lacks a feature, one arrives weeks late
