@@ -1,7 +1,8 @@
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
-from kiln.operators import binning, newton
+from kiln.operators import binning, grouped_newton, newton
 from kiln.operators.newton import NewtonModel, fit_newton
 from kiln.plans import accounts, boosting, reference_sql
 from kiln.sources.tables import ACCOUNT_FEATURES, LABEL_COL
@@ -50,6 +51,43 @@ def test_binned_search_finds_the_exact_thresholds(spark, monkeypatch):
     assert all(part.edges is not None for part in sent[0]["all"][1].parts)
 
 
+def test_metrics_of_every_round_add_up_in_the_tasks(spark):
+    # made-up rows; one has no label, and counts as a miss
+    rows = spark.createDataFrame([(float(i % 17), i % 5, int(i % 17 > 8) if i else None) for i in range(300)], "a double, b bigint, y int")
+    model = fit_newton(rows.where("y is not null"), ["a", "b"], "y", 4, 0.3, 2)
+    staged = model.staged_metrics(rows.repartition(3), "y")
+    assert "Generate" not in staged._jdf.queryExecution().toString()
+    found = {r["round"]: (r["accuracy"], r["log_loss"]) for r in staged.collect()}
+    assert sorted(found) == [0, 1, 2, 3, 4]
+    y = np.array([r.y == 1 for r in rows.collect()])
+    for m in found:
+        margin = np.array([r.m for r in rows.select(model.margin(upto=m).alias("m")).collect()])
+        p = 1 / (1 + np.exp(-margin))
+        hits = ((margin > 0) == y)[1:].sum() / len(y)
+        assert found[m] == pytest.approx((hits, -np.log(np.where(y, p, 1 - p)).mean()))
+
+
+@pytest.mark.parametrize("task_rows", [1000, 150])
+def test_each_group_has_the_model_of_its_own_rows(spark, tmp_path, monkeypatch, task_rows):
+    monkeypatch.setattr(grouped_newton, "TASK_ROWS", task_rows)  # with 150 the second group is a large one
+    rng = np.random.default_rng(3)
+    groups = {"a": rng.normal(size=(120, 2)).round(1), "b": rng.normal(size=(200, 2))}
+    rows = [(i, g, float(a), float(b), None, int(a + b / 2 > 0.1)) for g, x in groups.items() for i, (a, b) in enumerate(x)]
+    df = spark.createDataFrame(rows, "id int, g string, a double, b double, empty double, y int")
+    nodes = grouped_newton.fit_groups(df, ["a", "b", "empty"], "y", "g", str(tmp_path / "m"), 3, 0.3, 2)
+    scored = grouped_newton.predict_groups(df, nodes, ["a", "b", "empty"], "g", "y", F.col("id"), 0.3)
+    for g, x in groups.items():
+        own = [r for r in rows if r[1] == g]
+        want, margin = brute_fit(x, np.array([r[5] for r in own], float), 3, 0.3, 2)
+        model = NewtonModel.load(spark, str(tmp_path / "m")).for_group(g)
+        assert sorted((n.tree, n.node, n.feature, n.threshold, n.rows) for n in model.nodes) == sorted(
+            (t, k, None if f is None else "ab"[f], threshold, n) for t, k, f, threshold, _, n in want)
+        assert {(n.tree, n.node): n.value for n in model.nodes if n.value is not None} == pytest.approx(
+            {(t, k): v for t, k, _, _, v, _ in want if v is not None})
+        found = sorted((r.label, r.prediction) for r in scored.where(F.col("g") == g).collect())
+        assert found == sorted((r[5], int(m > 0)) for r, m in zip(own, margin))
+
+
 def test_one_class_label_fails(spark):
     df = spark.createDataFrame([(1.0, 0), (2.0, 0), (3.0, 0)], "x double, y bigint")
     with pytest.raises(ValueError, match="two classes"):
