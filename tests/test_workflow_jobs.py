@@ -127,6 +127,19 @@ def test_every_folder_trains_or_is_listed(spark, many_folders, tmp_path):
     assert model.n_trees() == 3 and model.group_col is None
 
 
+def test_hundreds_of_folders_train(spark, tmp_path):
+    # made-up upload folders
+    for i in range(480):
+        folder = tmp_path / "root" / f"bank{i}"
+        folder.mkdir(parents=True)
+        lines = [f"{k},{(k * (i + 3)) % 11},{k % 2}" for k in range(12)]
+        (folder / "data.csv").write_text("\n".join([",X1,Y", f"ID,LIMIT_BAL,{LABEL}", *lines]) + "\n")
+    report = jobs.train_every_folder(spark, str(tmp_path / "root"), str(tmp_path / "each"), jobs.Settings(n_estimators=2))
+    sizes = {r.folder: (r.status, r.support) for r in report.where("row = 'accuracy'").collect()}
+    assert len(sizes) > 400 and set(sizes.values()) == {("ok", 3)}
+    assert report.select("folder").distinct().count() == 480
+
+
 def test_a_saved_model_stops_a_new_run_before_it_writes(spark, upload_root, tmp_path):
     out = tmp_path / "run"
     jobs.run_pipeline(spark, upload_root, "bank/a", str(out), FEW_TREES)
