@@ -35,8 +35,10 @@ TOP = 2_000
 COVERED = 50
 #: Bits of a level's table.
 TABLE_BITS = 1 << 27
-#: Different fingerprints or phrases that a task counts before it hands them on.
+#: Different fingerprints that a task counts before it hands them on.
 HELD = 1_000_000
+#: The same for phrases, each of which takes some 200 bytes.
+HELD_PHRASES = 200_000
 #: Bytes of text that a task looks at together.
 PORTION_BYTES = 2_000_000
 
@@ -134,7 +136,7 @@ def _count_phrases(batches: Iterator[pa.RecordBatch], tables: list[np.ndarray])
                 first = max(0, words.fresh - size + 1)
                 at = first + np.flatnonzero(passed[first:])
                 own.update(map(text.__getitem__, map(slice, words.starts[at].tolist(), words.ends[at + size - 1].tolist())))
-        if sum(map(len, counts.values())) > HELD:
+        if sum(map(len, counts.values())) > HELD_PHRASES:
             yield from rows()
             counts.clear()
     yield from rows()

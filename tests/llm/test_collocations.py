@@ -63,6 +63,7 @@ def test_full_tables_change_nothing(spark, monkeypatch):
 def test_windows_and_early_rows_change_nothing(odd_texts, monkeypatch):
     monkeypatch.setattr(ngrams, "WINDOW", 300)
     monkeypatch.setattr(collocations, "HELD", 100)
+    monkeypatch.setattr(collocations, "HELD_PHRASES", 100)
     texts = [t or "" for _, t in odd_texts]
     batches = [pa.RecordBatch.from_pydict({"lang": ["en"] * len(part), "text": part}) for part in (texts[:9], texts[9:])]
     full = np.full(8, 255, np.uint8)
