@@ -51,6 +51,27 @@ def test_binned_search_finds_the_exact_thresholds(spark, monkeypatch):
     assert all(part.edges is not None for part in sent[0]["all"][1].parts)
 
 
+def test_rates_share_the_stored_rows(spark, monkeypatch):
+    monkeypatch.setattr(newton, "EXACT_ROWS", 100)
+    monkeypatch.setattr(newton, "SEARCH_BINS", 16)
+    rng = np.random.default_rng(8)
+    X = np.stack([rng.normal(size=900), np.maximum(rng.normal(size=900), 0)], axis=1)  # half of the second are zeros
+    y = (X.sum(axis=1) + rng.normal(size=900) > 1).astype(float)
+    rows = spark.createDataFrame([(*map(float, x), int(c)) for x, c in zip(X, y)], "a double, b double, y int")
+    stored = []
+    search = newton._search
+    monkeypatch.setattr(newton, "_search", lambda blocks, *a: stored.append(blocks) or search(blocks, *a))
+    model = fit_newton(rows, ["a", "b"], "y", 3, {"slow": 0.1, "fast": 0.5}, 2, advance_every=2)
+    assert sum(len(r["y"]) // 8 for r in stored[-1].collect()) == 900
+    assert model.group_col == "rate"
+    for name, rate in (("slow", 0.1), ("fast", 0.5)):
+        want, _ = brute_fit(X, y, 3, rate, 2)
+        own = model.for_group(name)
+        assert own.rate() == rate
+        assert sorted((n.tree, n.node, n.feature, n.threshold, n.rows) for n in own.nodes) == sorted(
+            (t, k, None if f is None else "ab"[f], threshold, n) for t, k, f, threshold, _, n in want)
+
+
 def test_metrics_of_every_round_add_up_in_the_tasks(spark):
     # made-up rows; one has no label, and counts as a miss
     rows = spark.createDataFrame([(float(i % 17), i % 5, int(i % 17 > 8) if i else None) for i in range(300)], "a double, b bigint, y int")
