@@ -51,6 +51,29 @@ def test_binned_search_finds_the_exact_thresholds(spark, monkeypatch):
     assert all(part.edges is not None for part in sent[0]["all"][1].parts)
 
 
+def test_search_bins_come_from_the_stored_rows(spark, monkeypatch):
+    monkeypatch.setattr(newton, "EXACT_ROWS", 100)
+    monkeypatch.setattr(newton, "SEARCH_BINS", 16)
+    monkeypatch.setattr(newton.binning, "placed_edges", lambda *a: pytest.fail("the table is read again for quantiles"))
+    found = []
+    edges = newton._search_edges
+    monkeypatch.setattr(newton, "_search_edges", lambda blocks: found.append(edges(blocks)) or found[-1])
+    rng = np.random.default_rng(4)
+    X = np.stack([rng.exponential(size=5000) ** 3, np.maximum(rng.normal(size=5000), 0), rng.integers(0, 3, 5000), np.ones(5000)], axis=1)
+    y = (X[:, 1] + rng.normal(size=5000) > 1).astype(float)
+    rows = spark.createDataFrame([(*map(float, x), int(c)) for x, c in zip(X, y)], "a double, b double, c double, d double, y int")
+    model = fit_newton(rows, ["a", "b", "c", "d"], "y", 2, 0.3, 3)
+    nodes, _ = brute_fit(X, y, 2, 0.3, 3)
+    assert sorted((n.tree, n.node, n.feature, n.threshold, n.rows) for n in model.nodes) == sorted(
+        (t, k, None if f is None else "abcd"[f], threshold, n) for t, k, f, threshold, _, n in nodes)
+    [(many, zeros, few, one)] = found
+    held = np.bincount(np.searchsorted(many, X[:, 0]))
+    assert len(held) == 16 and held.max() < 2 * 5000 / 16
+    assert np.searchsorted(zeros, 0.0) < np.searchsorted(zeros, X[:, 1][X[:, 1] > 0].min())  # half of the rows, alone in their bin
+    assert len(np.unique(np.searchsorted(few, [0.0, 1.0, 2.0]))) == 3
+    assert len(np.unique(np.searchsorted(one, [1.0]))) == 1
+
+
 def test_rates_share_the_stored_rows(spark, monkeypatch):
     monkeypatch.setattr(newton, "EXACT_ROWS", 100)
     monkeypatch.setattr(newton, "SEARCH_BINS", 16)
